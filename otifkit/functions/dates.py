@@ -17,17 +17,30 @@ DMY_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 DMY_PATTERN = "d-M-yyyy"
 
 
+def parse_trimmed(t: Column | str) -> Column:
+    """Parse text that is already trimmed; null when blank or not a valid date.
+
+    The shape test keeps out what the pattern alone would let through, such as
+    five-digit years; the parse then rejects days that do not exist.
+    """
+    t = col_(t)
+    return F.when(t.rlike(DMY_SHAPE), F.try_to_date(t, DMY_PATTERN))
+
+
 def parse_dmy(c: Column | str) -> Column:
     """Parsed date, or null when the text is blank or does not follow the rule."""
-    c = col_(c)
-    t = trim_ws(c)
-    return F.when(~is_blank(c) & t.rlike(DMY_SHAPE), F.try_to_date(t, DMY_PATTERN))
+    return parse_trimmed(trim_ws(c))
+
+
+def is_bad_trimmed(t: Column | str) -> Column:
+    """True for trimmed text that is non-empty and not a valid date; never null."""
+    t = col_(t)
+    return F.coalesce((t != F.lit("")) & parse_trimmed(t).isNull(), F.lit(False))
 
 
 def is_bad_date(c: Column | str) -> Column:
     """True for non-blank text that the rule rejects; never null."""
-    c = col_(c)
-    return F.coalesce(~is_blank(c) & parse_dmy(c).isNull(), F.lit(False))
+    return is_bad_trimmed(trim_ws(c))
 
 
 def date_class(c: Column | str) -> Column:

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from otifkit.functions.dates import is_bad_date, parse_dmy
-from otifkit.functions.text import blank_to_null
+from otifkit.functions.dates import is_bad_trimmed, parse_dmy
+from otifkit.functions.text import blank_to_null, trim_ws
 from otifkit.schemas import DATE_COLUMNS
 from otifkit.sources.staging import staged_lines
 
@@ -137,7 +137,12 @@ def star_schema_load(raw: DataFrame, drops: DataFrame | None = None) -> DataFram
     """
     cust_key = F.col("customer_id")
     prod_key = F.col("product_id")
-    agg = raw.groupBy("drop_id").agg(
+    # Trim each date text once; the checks below read the trimmed columns.
+    trimmed = raw.withColumns({f"_t_{c}": trim_ws(c) for c in DATE_COLUMNS})
+    bad_date = is_bad_trimmed(f"_t_{DATE_COLUMNS[0]}")
+    for c in DATE_COLUMNS[1:]:
+        bad_date = bad_date | is_bad_trimmed(f"_t_{c}")
+    agg = trimmed.groupBy("drop_id").agg(
         F.count_distinct("row_no").alias("n_lines"),
         F.count_distinct(F.when(cust_key.isNotNull(), _customer_row())).alias("n_customers"),
         F.count_distinct(cust_key).alias("n_customer_ids"),
@@ -145,7 +150,7 @@ def star_schema_load(raw: DataFrame, drops: DataFrame | None = None) -> DataFram
         F.count_distinct(prod_key).alias("n_product_ids"),
         F.count_distinct(F.when(cust_key.isNotNull(), _target_row())).alias("n_targets"),
         F.count_distinct(F.struct(F.col("order_id"))).alias("n_orders"),
-        F.bool_or(is_bad_date(DATE_COLUMNS[0]) | is_bad_date(DATE_COLUMNS[1]) | is_bad_date(DATE_COLUMNS[2])).alias("bad_date"),
+        F.bool_or(bad_date).alias("bad_date"),
     )
     if drops is not None:
         counts = ["n_lines", "n_customers", "n_customer_ids", "n_products", "n_product_ids", "n_targets", "n_orders"]

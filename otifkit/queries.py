@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from otifkit.operators import metrics, rankings, report, star
+from otifkit.operators import audits, breakdowns, history, metrics, rankings, report, star
 from otifkit.sources import tables
 from otifkit.sources.staging import ingest_row_cap as _row_cap
 from otifkit.sources.staging import staged_lines
@@ -142,3 +142,122 @@ def report_text(spark: SparkSession, folder: str, numeric_rank_order: bool = Fal
 
 def report_prompt(spark: SparkSession, folder: str, preamble: str = report.DEFAULT_PREAMBLE) -> DataFrame:
     return report.report_prompt(report.report_text(_report(spark, folder)), preamble)
+
+
+# --- breakdowns --------------------------------------------------------------
+
+
+def otif_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.otif_by_state(loaded_star(spark, folder))
+
+
+def otif_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.otif_by_category(loaded_star(spark, folder))
+
+
+def otif_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.otif_by_account(loaded_star(spark, folder))
+
+
+def weekly_otif_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.weekly_otif_trend(loaded_star(spark, folder))
+
+
+def lead_time_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.lead_time_by_product(loaded_star(spark, folder))
+
+
+def late_days_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.late_days_distribution(loaded_star(spark, folder))
+
+
+def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.backlog_aging(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def quantity_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.quantity_fill_rate(loaded_star(spark, folder))
+
+
+def over_delivery_value(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.over_delivery_value(loaded_star(spark, folder))
+
+
+def short_shipment_value(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.short_shipment_value(loaded_star(spark, folder))
+
+
+def target_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.target_fanout_audit(loaded_star(spark, folder))
+
+
+def service_targets_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.service_targets_attainment(loaded_star(spark, folder))
+
+
+def customer_failure_pareto(spark: SparkSession, folder: str, share: float = 80) -> DataFrame:
+    return breakdowns.customer_failure_pareto(loaded_star(spark, folder), share)
+
+
+# --- audits ------------------------------------------------------------------
+
+
+def _staged(spark: SparkSession, folder: str) -> DataFrame:
+    return staged_lines(tables.order_lines_raw(spark, folder))
+
+
+def blank_vs_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.blank_vs_null_audit(_staged(spark, folder))
+
+
+def date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.date_parse_audit(_staged(spark, folder))
+
+
+def invalid_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.invalid_lines_quarantine(_staged(spark, folder))
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_lines(_staged(spark, folder))
+
+
+def resent_drop_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.resent_drop_detection(_staged(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.customer_id_variants(_staged(spark, folder))
+
+
+def drop_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.drop_volume_profile(
+        tables.inbox_drops(spark, folder), tables.order_lines_raw(spark, folder), tables.csv_lines(spark, folder)
+    )
+
+
+# --- history -----------------------------------------------------------------
+
+
+def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_scd2_history(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_price_history(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def customer_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_dim_merge(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def order_line_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    return history.order_line_latest_state(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def cross_drop_customer_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.cross_drop_customer_trend(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def drop_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return history.drop_change_summary(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
