@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from otifkit.operators import audits, breakdowns, history, metrics, rankings, report, star
-from otifkit.sources import tables
+from otifkit.plans import runs
+from otifkit.session import new_work_dir
+from otifkit.sources import csv_text, inbox, tables
 from otifkit.sources.staging import ingest_row_cap as _row_cap
 from otifkit.sources.staging import staged_lines
 
@@ -261,3 +263,66 @@ def cross_drop_customer_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return history.drop_change_summary(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+# --- raw CSV -------------------------------------------------------------------
+
+
+def csv_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_text.csv_drop_ingest(tables.csv_lines(spark, folder), tables.header_aliases(spark, folder))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_text.csv_quarantine(tables.csv_lines(spark, folder), tables.header_aliases(spark, folder))
+
+
+def csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_text.csv_header_audit(tables.csv_lines(spark, folder), tables.header_aliases(spark, folder))
+
+
+# --- runs ------------------------------------------------------------------------
+
+
+def _inputs(spark: SparkSession, folder: str):
+    return (
+        tables.inbox_drops(spark, folder),
+        tables.order_lines_raw(spark, folder),
+        tables.csv_lines(spark, folder),
+        tables.header_aliases(spark, folder),
+    )
+
+
+def _process_all(spark: SparkSession, folder: str, purpose: str):
+    wh = runs.Warehouse(spark, new_work_dir(spark, purpose))
+    inbox, raw, csv, aliases = _inputs(spark, folder)
+    summary = runs.process_runs(wh, runs.matching_runs(inbox), raw, csv, aliases)
+    return wh, summary
+
+
+def inbox_trigger_match(spark: SparkSession, folder: str) -> DataFrame:
+    return inbox.inbox_trigger_match(tables.inbox_drops(spark, folder))
+
+
+def staging_replace(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.staging_replace(tables.inbox_drops(spark, folder), tables.order_lines_raw(spark, folder))
+
+
+def otif_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    _, summary = _process_all(spark, folder, "otif_report_run")
+    return summary
+
+
+def publish_run(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _process_all(spark, folder, "publish_run")
+    return wh.runs().select("drop_id", "arrival_seq", "status", "is_current")
+
+
+def one_report_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _process_all(spark, folder, "one_report_per_run")
+    return wh.read_published("reports", current_only=False).select("drop_id", "run_ts", "data_text")
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    wh = runs.Warehouse(spark, new_work_dir(spark, "restart_after_stop"))
+    inbox_df, raw, csv, aliases = _inputs(spark, folder)
+    return runs.resume(wh, inbox_df, raw, csv, aliases, tables.run_log(spark, folder))
