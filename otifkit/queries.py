@@ -13,6 +13,7 @@ from otifkit.operators import audits, breakdowns, history, metrics, rankings, re
 from otifkit.plans import runs
 from otifkit.session import new_work_dir
 from otifkit.sources import csv_text, inbox, tables
+from otifkit.streaming import inbox_stream
 from otifkit.sources.staging import ingest_row_cap as _row_cap
 from otifkit.sources.staging import staged_lines
 
@@ -326,3 +327,39 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     wh = runs.Warehouse(spark, new_work_dir(spark, "restart_after_stop"))
     inbox_df, raw, csv, aliases = _inputs(spark, folder)
     return runs.resume(wh, inbox_df, raw, csv, aliases, tables.run_log(spark, folder))
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _stream_warehouse(spark: SparkSession, folder: str, purpose: str):
+    wh = runs.Warehouse(spark, new_work_dir(spark, purpose))
+    stream = inbox_stream.inbox_stream(spark, folder, "inbox_drops.parquet")
+    return wh, stream
+
+
+def file_arrival_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    wh, stream = _stream_warehouse(spark, folder, "file_arrival_refresh")
+    _, raw, csv, aliases = _inputs(spark, folder)
+    return inbox_stream.file_arrival_refresh(wh, stream, raw, csv, aliases)
+
+
+def stream_drop_qc_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    wh, stream = _stream_warehouse(spark, folder, "stream_drop_qc_monitor")
+    return inbox_stream.stream_drop_qc_monitor(wh, stream, tables.order_lines_raw(spark, folder))
+
+
+def stream_running_otif_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    wh, stream = _stream_warehouse(spark, folder, "stream_running_otif_by_customer")
+    return inbox_stream.stream_running_otif_by_customer(wh, stream, tables.order_lines_raw(spark, folder))
+
+
+def stream_weekly_otif_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    stream = inbox_stream.inbox_stream(spark, folder, "inbox_drops.parquet")
+    sink = new_work_dir(spark, "stream_weekly_otif_watermark")
+    return inbox_stream.stream_weekly_otif_watermark(spark, stream, tables.order_lines_raw(spark, folder), sink)
+
+
+def late_drop_detection(spark: SparkSession, folder: str) -> DataFrame:
+    wh, stream = _stream_warehouse(spark, folder, "late_drop_detection")
+    return inbox_stream.late_drop_detection(wh, stream)
