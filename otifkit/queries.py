@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from otifkit.operators import audits, breakdowns, history, metrics, rankings, report, star
+from otifkit.operators import approx, audits, breakdowns, history, identity, metrics, models, rankings, report, star
 from otifkit.plans import runs
 from otifkit.session import new_work_dir
 from otifkit.sources import csv_text, inbox, tables
@@ -363,3 +363,45 @@ def stream_weekly_otif_watermark(spark: SparkSession, folder: str) -> DataFrame:
 def late_drop_detection(spark: SparkSession, folder: str) -> DataFrame:
     wh, stream = _stream_warehouse(spark, folder, "late_drop_detection")
     return inbox_stream.late_drop_detection(wh, stream)
+
+
+# --- approximate answers -----------------------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers(tables.order_lines_raw(spark, folder))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_lead_time_quantiles(loaded_star(spark, folder))
+
+
+def approx_top_failing_products(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return approx.approx_top_failing_products(loaded_star(spark, folder), k)
+
+
+def sampled_otif_estimate(spark: SparkSession, folder: str, fraction: float = 0.01) -> DataFrame:
+    return approx.sampled_otif_estimate(loaded_star(spark, folder), fraction)
+
+
+# --- models and identity ------------------------------------------------------------------
+
+
+def late_line_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.late_line_risk_model(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def delivery_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.delivery_delay_forecast(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def customer_service_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_service_segments(loaded_star(spark, folder))
+
+
+def otif_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return models.otif_anomaly_detection(loaded_star(spark, folder))
+
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.customer_identity_resolution(_staged(spark, folder))
