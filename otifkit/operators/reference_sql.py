@@ -315,3 +315,278 @@ REPORT_PROMPT = _with(_COUNTS, _RANKS, _REPORT) + (
 )
 
 INGEST_ROW_CAP = "SELECT DISTINCT * FROM order_lines_raw"
+
+
+def _ratio6(s: str, n: str) -> str:
+    """s/n rounded half away from zero to 6 places, for whole s and n > 0."""
+    return (
+        f"(CASE WHEN ({n}) > 0 THEN CAST(sign({s}) * ((2000000::HUGEINT * abs({s}) + ({n})) // (2 * ({n}))) "
+        f"AS DECIMAL(38,0)) * 0.000001 END)"
+    )
+
+
+_OTIF = "sum(CASE WHEN on_time_in_full IS TRUE THEN 1 ELSE 0 END)"
+
+OTIF_BY_STATE = _with() + f"""
+SELECT c.drop_id, c.state, count(DISTINCT c.customer_id) AS n_customers, count(*) AS n_lines,
+       {_pct(_OTIF, 'count(*)')} AS otif_pct
+FROM fact f JOIN cust_l c ON c.drop_id = f.drop_id AND c.customer_id = f.customer_id
+GROUP BY c.drop_id, c.state
+"""
+
+OTIF_BY_CATEGORY = _with() + f"""
+SELECT p.drop_id, p.category, count(DISTINCT p.product_id) AS n_products, count(*) AS n_lines,
+       {_pct(_OTIF, 'count(*)')} AS otif_pct
+FROM fact f JOIN prod_l p ON p.drop_id = f.drop_id AND p.product_id = f.product_id
+GROUP BY p.drop_id, p.category
+"""
+
+OTIF_BY_ACCOUNT = _with() + f"""
+SELECT drop_id, COALESCE(NULLIF(customer_id_agg, ''), customer_id) AS account_id,
+       count(DISTINCT customer_id) AS n_customers, count(*) AS n_lines, {_pct(_OTIF, 'count(*)')} AS otif_pct
+FROM lines_l WHERE COALESCE(NULLIF(customer_id_agg, ''), customer_id) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+WEEKLY_OTIF_TREND = _with() + f"""
+SELECT drop_id, customer_id, CAST(date_trunc('week', agreed_delivery_date) AS DATE) AS week_start,
+       count(*) AS n_lines, count(actual_delivery_date) AS n_delivered, {_pct(_OTIF, 'count(*)')} AS otif_pct
+FROM fact WHERE customer_id IS NOT NULL AND agreed_delivery_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+LEAD_TIME_BY_PRODUCT = _with() + f"""
+SELECT drop_id, product_id, count(*) AS n_lines,
+       CAST({_ratio6('sum(lead)', 'count(*)')} AS DECIMAL(24,6)) AS avg_lead_days,
+       CAST(min(lead) AS INTEGER) AS min_lead_days, CAST(max(lead) AS INTEGER) AS max_lead_days,
+       count(*) FILTER (WHERE lead < 0) AS n_negative
+FROM (SELECT *, actual_delivery_date - order_placement_date AS lead FROM fact) x
+WHERE product_id IS NOT NULL AND lead IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATE_DAYS_DISTRIBUTION = _with() + """
+SELECT drop_id, CAST(actual_delivery_date - agreed_delivery_date AS INTEGER) AS days_late, count(*) AS n_lines,
+       count(*) FILTER (WHERE on_time_in_full IS TRUE) AS n_otif_true
+FROM fact WHERE actual_delivery_date IS NOT NULL AND agreed_delivery_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BACKLOG_AGING = _with() + """
+SELECT drop_id, bucket, count(*) AS n_lines, CAST(sum(order_qty) AS DECIMAL(24,6)) AS open_qty
+FROM (
+  SELECT f.drop_id, f.order_qty,
+         CASE WHEN f.agreed_delivery_date IS NULL THEN 'no_agreed_date'
+              WHEN age <= 0 THEN 'not_due' WHEN age <= 7 THEN '1-7' WHEN age <= 30 THEN '8-30'
+              WHEN age <= 90 THEN '31-90' ELSE 'over_90' END AS bucket
+  FROM (SELECT f.*, CAST(timezone('UTC', i.sent_at) AS DATE) - f.agreed_delivery_date AS age
+        FROM fact f LEFT JOIN inbox_drops i ON i.drop_id = f.drop_id) f
+  WHERE f.actual_delivery_date IS NULL) x
+GROUP BY 1, 2
+"""
+
+QUANTITY_FILL_RATE = _with() + """
+SELECT drop_id, customer_id, count(*) AS n_lines, CAST(sum(order_qty) AS DECIMAL(24,6)) AS ordered_qty,
+       CAST(sum(least(greatest(delivery_qty, 0), order_qty)) AS DECIMAL(24,6)) AS filled_qty,
+       CAST(round(100 * CAST(sum(least(greatest(delivery_qty, 0), order_qty)) AS DECIMAL(38,6))
+             / CAST(sum(order_qty) AS DECIMAL(38,6)), 6) AS DECIMAL(24,6)) AS fill_rate_pct
+FROM fact
+WHERE customer_id IS NOT NULL AND actual_delivery_date IS NOT NULL AND order_qty IS NOT NULL
+  AND delivery_qty IS NOT NULL AND order_qty > 0
+GROUP BY 1, 2
+"""
+
+OVER_DELIVERY_VALUE = _with() + """
+SELECT f.drop_id, f.product_id, count(*) AS n_lines, CAST(sum(f.delivery_qty - f.order_qty) AS DECIMAL(24,6)) AS excess_qty,
+       CAST(round(sum(f.delivery_qty - f.order_qty) * any_value(p.price_usd), 6) AS DECIMAL(24,6)) AS excess_value
+FROM fact f JOIN prod_l p ON p.drop_id = f.drop_id AND p.product_id = f.product_id
+WHERE f.delivery_qty > f.order_qty
+GROUP BY 1, 2
+"""
+
+SHORT_SHIPMENT_VALUE = _with() + """
+SELECT f.drop_id, f.customer_id, count(*) AS n_lines, CAST(sum(f.order_qty - f.delivery_qty) AS DECIMAL(24,6)) AS short_qty,
+       CAST(round(sum(CASE WHEN p.price_usd IS NOT NULL THEN (f.order_qty - f.delivery_qty) * p.price_usd END), 6)
+            AS DECIMAL(24,6)) AS short_value,
+       count(*) FILTER (WHERE p.price_usd IS NOT NULL) AS n_priced
+FROM fact f LEFT JOIN prod_l p ON p.drop_id = f.drop_id AND p.product_id = f.product_id
+WHERE f.customer_id IS NOT NULL AND f.actual_delivery_date IS NOT NULL
+  AND f.delivery_qty >= 0 AND f.delivery_qty < f.order_qty
+GROUP BY 1, 2
+"""
+
+TARGET_FANOUT_AUDIT = _with() + """
+SELECT t.drop_id, t.customer_id, t.n_target_rows, t.n_otif_targets, l.n_lines, l.n_lines * t.n_target_rows AS n_pairings
+FROM (SELECT drop_id, customer_id, count(*) AS n_target_rows,
+             count(DISTINCT COALESCE(CAST(otif_target AS VARCHAR), 'null')) AS n_otif_targets
+      FROM tgt_l GROUP BY 1, 2 HAVING count(*) >= 2) t
+JOIN (SELECT drop_id, customer_id, count(*) AS n_lines FROM fact WHERE customer_id IS NOT NULL GROUP BY 1, 2) l
+  ON l.drop_id = t.drop_id AND l.customer_id = t.customer_id
+"""
+
+SERVICE_TARGETS_ATTAINMENT = _with() + f"""
+SELECT t.drop_id, t.customer_id, t.ontime_target, t.infull_target, t.otif_target,
+       r.on_time_pct, r.in_full_pct, r.otif_pct, r.n_lines,
+       r.on_time_pct >= t.ontime_target AS met_on_time, r.in_full_pct >= t.infull_target AS met_in_full,
+       r.otif_pct >= t.otif_target AS met_otif
+FROM tgt_l t JOIN (
+  SELECT drop_id, customer_id, count(*) AS n_lines,
+         {_pct('sum(CASE WHEN on_time IS TRUE THEN 1 ELSE 0 END)', 'count(*)')} AS on_time_pct,
+         {_pct('sum(CASE WHEN in_full IS TRUE THEN 1 ELSE 0 END)', 'count(*)')} AS in_full_pct,
+         {_pct(_OTIF, 'count(*)')} AS otif_pct
+  FROM fact WHERE customer_id IS NOT NULL GROUP BY 1, 2) r
+ON r.drop_id = t.drop_id AND r.customer_id = t.customer_id
+"""
+
+CUSTOMER_FAILURE_PARETO = _with() + f""",
+ranked AS (
+  SELECT drop_id, customer_id, n_failed,
+         CAST(row_number() OVER (PARTITION BY drop_id ORDER BY n_failed DESC, customer_id) AS INTEGER) AS rank,
+         sum(n_failed) OVER (PARTITION BY drop_id ORDER BY n_failed DESC, customer_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(n_failed) OVER (PARTITION BY drop_id) AS total
+  FROM (SELECT drop_id, customer_id, count(*) AS n_failed FROM fact
+        WHERE customer_id IS NOT NULL AND on_time_in_full = false GROUP BY 1, 2) x),
+shares AS (SELECT *, {_pct('cum', 'total')} AS cum_share_pct FROM ranked),
+cut AS (SELECT drop_id, min(rank) AS last_rank FROM shares WHERE cum_share_pct >= 80 GROUP BY 1)
+SELECT s.drop_id, s.rank, s.customer_id, s.n_failed, s.cum_share_pct
+FROM shares s LEFT JOIN cut c ON c.drop_id = s.drop_id
+WHERE c.last_rank IS NULL OR s.rank <= c.last_rank
+"""
+
+_TEXT_COLS = ["order_id", "customer_id", "customer_name", "customer_id_agg", "state", "currency", "product_id",
+              "product_name", "category", "order_placement_date", "agreed_delivery_date", "actual_delivery_date"]
+
+BLANK_VS_NULL_AUDIT = _with() + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT drop_id, '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+       count(*) FILTER (WHERE {c} = '') AS n_empty,
+       count(*) FILTER (WHERE {c} <> '' AND {_trim(c)} = '') AS n_space_only,
+       count(*) FILTER (WHERE {_trim(c)} <> '' AND {_trim(c)} <> {c}) AS n_padded,
+       count(*) FILTER (WHERE {_trim(c)} <> '' AND {_trim(c)} = {c}) AS n_clean
+FROM lines GROUP BY drop_id"""
+    for c in _TEXT_COLS
+)
+
+DATE_PARSE_AUDIT = _with() + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT drop_id, '{c}' AS column_name,
+       count(*) FILTER (WHERE {_blank(c)}) AS n_blank,
+       count(*) FILTER (WHERE {_date(c)} IS NOT NULL) AS n_valid,
+       count(*) FILTER (WHERE {_bad_date(c)}) AS n_invalid,
+       min({c}) FILTER (WHERE {_bad_date(c)}) AS first_invalid
+FROM lines GROUP BY drop_id"""
+    for c in _DATES
+)
+
+INVALID_LINES_QUARANTINE = _with() + f"""
+SELECT drop_id, row_no, reasons FROM (
+  SELECT drop_id, row_no, list_filter([
+    CASE WHEN order_id IS NULL OR order_id = '' THEN 'missing_order_id' END,
+    CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+    CASE WHEN product_id IS NULL THEN 'missing_product_id' END,
+    CASE WHEN {_bad_date('order_placement_date')} OR {_bad_date('agreed_delivery_date')}
+              OR {_bad_date('actual_delivery_date')} THEN 'bad_date' END,
+    CASE WHEN {_blank('order_placement_date')} THEN 'missing_order_date' END,
+    CASE WHEN order_qty < 0 THEN 'negative_order_qty' END,
+    CASE WHEN delivery_qty < 0 THEN 'negative_delivery_qty' END,
+    CASE WHEN delivery_qty > order_qty THEN 'delivery_gt_order' END], lambda x: x IS NOT NULL) AS reasons
+  FROM lines) q
+WHERE len(reasons) > 0
+"""
+
+_ALL21 = ", ".join(["order_id", "customer_id", "customer_name", "customer_id_agg", "state", "currency", "product_id",
+                    "product_name", "category", "price_usd", "order_qty", "delivery_qty", "order_placement_date",
+                    "agreed_delivery_date", "actual_delivery_date", "on_time", "in_full", "on_time_in_full",
+                    "ontime_target_pct", "infull_target_pct", "otif_target_pct"])
+
+DUPLICATE_LINES = _with() + f"""
+SELECT drop_id, min(row_no) AS first_row_no, count(*) AS n_copies, list_sort(list(row_no)) AS row_nos
+FROM lines GROUP BY drop_id, {_ALL21} HAVING count(*) >= 2
+"""
+
+CUSTOMER_ID_VARIANTS = _with() + f"""
+SELECT upper({_trim('customer_id')}) AS norm_id, list_sort(list(DISTINCT customer_id)) AS variants,
+       count(*) AS n_lines, count(DISTINCT drop_id) AS n_drops
+FROM lines WHERE customer_id IS NOT NULL AND {_trim('customer_id')} <> ''
+GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2
+"""
+
+DROP_VOLUME_PROFILE = _with() + f"""
+SELECT i.drop_id,
+       COALESCE((SELECT count(*) FROM lines l WHERE l.drop_id = i.drop_id), 0) AS n_rows,
+       COALESCE((SELECT count(*) FROM order_lines_raw r WHERE r.drop_id = i.drop_id), 0)
+         - COALESCE((SELECT count(*) FROM lines l WHERE l.drop_id = i.drop_id), 0) AS n_repeated_rows,
+       COALESCE((SELECT count(*) FROM csv_lines c WHERE c.drop_id = i.drop_id), 0) AS n_csv_lines,
+       (SELECT count(DISTINCT order_id) FROM lines l WHERE l.drop_id = i.drop_id) AS n_orders,
+       (SELECT count(DISTINCT customer_id) FROM lines l WHERE l.drop_id = i.drop_id) AS n_customers,
+       (SELECT count(DISTINCT product_id) FROM lines l WHERE l.drop_id = i.drop_id) AS n_products,
+       (SELECT min({_date('order_placement_date')}) FROM lines l WHERE l.drop_id = i.drop_id) AS first_placed,
+       (SELECT max({_date('order_placement_date')}) FROM lines l WHERE l.drop_id = i.drop_id) AS last_placed
+FROM inbox_drops i
+"""
+
+INBOX_TRIGGER_MATCH = """
+SELECT drop_id, timezone('UTC', received_at) AS received_at, sender,
+       row_number() OVER (ORDER BY received_at, drop_id) AS arrival_seq
+FROM inbox_drops
+WHERE subject IS NOT NULL AND file_name IS NOT NULL
+  AND contains(lower(regexp_replace(subject, '\\s+', ' ', 'g')), 'inventory data')
+  AND lower(file_name) LIKE '%.csv'
+"""
+
+CUSTOMER_DIM_MERGE = _with() + """,
+applied AS (
+  SELECT c.*, i.received_at,
+         row_number() OVER (PARTITION BY c.customer_id ORDER BY i.received_at DESC, c.drop_id DESC) AS last_pos,
+         row_number() OVER (PARTITION BY c.customer_id ORDER BY i.received_at, c.drop_id) AS first_pos,
+         count(*) OVER (PARTITION BY c.customer_id) AS n_drops
+  FROM cust_l c JOIN inbox_drops i ON i.drop_id = c.drop_id)
+SELECT a.customer_id, a.customer_name, a.state, a.currency, a.drop_id AS last_drop_id,
+       f.drop_id AS first_drop_id, a.n_drops
+FROM applied a JOIN applied f ON f.customer_id = a.customer_id AND f.first_pos = 1
+WHERE a.last_pos = 1
+"""
+
+CROSS_DROP_CUSTOMER_TREND = _with(_RANKS) + """
+SELECT b.drop_id, b.customer_id, timezone('UTC', i.sent_at) AS sent_at, b.otif_pct, b.n_lines,
+       lag(b.drop_id) OVER w AS prev_drop_id, lag(b.otif_pct) OVER w AS prev_otif_pct,
+       CAST(b.otif_pct - lag(b.otif_pct) OVER w AS DECIMAL(24,6)) AS delta_pct
+FROM by_cust b JOIN inbox_drops i ON i.drop_id = b.drop_id
+WINDOW w AS (PARTITION BY b.customer_id ORDER BY i.sent_at, b.drop_id)
+"""
+
+PRODUCT_PRICE_HISTORY = _with() + """,
+seq AS (
+  SELECT p.product_id, p.price_usd, p.drop_id, i.sent_at,
+         lag(p.price_usd) OVER (PARTITION BY p.product_id ORDER BY i.sent_at, p.drop_id) AS prev_price,
+         row_number() OVER (PARTITION BY p.product_id ORDER BY i.sent_at, p.drop_id) AS pos
+  FROM prod_l p JOIN inbox_drops i ON i.drop_id = p.drop_id),
+starts AS (SELECT * FROM seq WHERE pos = 1 OR prev_price IS DISTINCT FROM price_usd),
+v AS (
+  SELECT product_id, price_usd, sent_at,
+         CAST(row_number() OVER (PARTITION BY product_id ORDER BY sent_at, drop_id) AS INTEGER) AS version,
+         lead(sent_at) OVER (PARTITION BY product_id ORDER BY sent_at, drop_id) AS valid_to,
+         lag(price_usd) OVER (PARTITION BY product_id ORDER BY sent_at, drop_id) AS prev_v
+  FROM starts)
+SELECT product_id, version, price_usd, timezone('UTC', sent_at) AS valid_from, timezone('UTC', valid_to) AS valid_to,
+       CASE WHEN prev_v IS NOT NULL AND prev_v <> 0 AND price_usd IS NOT NULL
+            THEN CAST(round(CAST(100 * (price_usd - prev_v) AS DECIMAL(38,6)) / prev_v, 6) AS DECIMAL(24,6)) END AS change_pct
+FROM v
+"""
+
+CUSTOMER_SCD2_HISTORY = _with() + """,
+seq AS (
+  SELECT c.*, i.sent_at,
+         lag(struct_pack(n := c.customer_name, s := c.state, c := c.currency))
+           OVER (PARTITION BY c.customer_id ORDER BY i.sent_at, c.drop_id) AS prev,
+         row_number() OVER (PARTITION BY c.customer_id ORDER BY i.sent_at, c.drop_id) AS pos
+  FROM cust_l c JOIN inbox_drops i ON i.drop_id = c.drop_id),
+starts AS (SELECT * FROM seq
+           WHERE pos = 1 OR prev IS DISTINCT FROM struct_pack(n := customer_name, s := state, c := currency))
+SELECT customer_id,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY sent_at, drop_id) AS INTEGER) AS version,
+       customer_name, state, currency, timezone('UTC', sent_at) AS valid_from,
+       timezone('UTC', lead(sent_at) OVER (PARTITION BY customer_id ORDER BY sent_at, drop_id)) AS valid_to,
+       drop_id AS first_drop_id
+FROM starts
+"""

@@ -231,13 +231,15 @@ def staging_replace(inbox: DataFrame, raw: DataFrame, phrase: str = DEFAULT_PHRA
 
 # --- resuming after a stop ----------------------------------------------------
 
-_STATUS_RANK = F.when(F.col("status") == "published", 3).when(F.col("status") == "failed", 2).otherwise(1)
+def _status_rank():
+    """For log rows written at the same instant: published over failed over started."""
+    return F.when(F.col("status") == "published", 3).when(F.col("status") == "failed", 2).otherwise(1)
 
 
 def resume_actions(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Per matching e-mail: its last logged status and whether to skip, redo or start it."""
     last = log.dropDuplicates().groupBy("drop_id").agg(
-        F.max_by(F.col("status"), F.struct(F.col("logged_at"), _STATUS_RANK.alias("r"))).alias("last_status")
+        F.max_by(F.col("status"), F.struct(F.col("logged_at"), _status_rank().alias("r"))).alias("last_status")
     )
     return runs.join(last, "drop_id", "left").select(
         "drop_id", "arrival_seq", "last_status",
