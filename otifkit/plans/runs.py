@@ -74,6 +74,20 @@ LOG = T.StructType([
 
 _TS = ("run_ts", T.TimestampType())
 
+CONSOLIDATED = T.StructType([
+    T.StructField("drop_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("section", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DecimalType(24, 6)),
+    T.StructField("notes", T.StringType()),
+    T.StructField("insight_type", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("entity_id", T.StringType()),
+    T.StructField("entity_name", T.StringType()),
+    T.StructField("n_lines", T.LongType()),
+])
+
 # Result tables written per batch, with their declared schemas.
 RESULT_TABLES: dict[str, T.StructType] = {
     "dim_customers": DIM_CUSTOMERS,
@@ -84,6 +98,7 @@ RESULT_TABLES: dict[str, T.StructType] = {
     "qc_summary": _with(METRIC_ROW, _TS),
     "insights_summary": _with(METRIC_ROW, _TS),
     "insights_detail": _with(RANKING_ROW, _TS),
+    "consolidated_report": CONSOLIDATED,
     "reports": REPORTS,
 }
 
@@ -149,6 +164,14 @@ def _stamp(df: DataFrame, run_ts: dt.datetime, batch_id: str) -> DataFrame:
     return df.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).withColumn("batch_id", F.lit(batch_id))
 
 
+def _write_results(wh: Warehouse, outputs: dict[str, DataFrame], run_ts: dt.datetime, batch_id: str) -> None:
+    stamp = F.lit(run_ts).cast("timestamp")
+    for name, df in outputs.items():
+        cols = [f.name for f in RESULT_TABLES[name].fields]
+        out = df.withColumn("run_ts", stamp) if "run_ts" in cols else df
+        out.select(*cols).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(wh.path(name))
+
+
 def process_runs(
     wh: Warehouse,
     runs: DataFrame,
@@ -174,17 +197,18 @@ def process_runs(
     run_lines(todo, raw, csv_lines, aliases).write.mode("overwrite").parquet(lines_path)
     lines = spark.read.schema(STAGED_LINE).parquet(lines_path)
 
-    # 2. Star, metrics, rankings and report of every loaded run.
-    s = star.build_star(lines, drops=todo)
-    status = s.status.checkpoint(eager=True)
-    s = star.Star(status=status, drops=status.where(F.col("status") == "loaded").select("drop_id"), lines=s.lines)
+    # 2. Star, metrics, rankings and report of every loaded run.  The loaded
+    # runs' lines are written once more, so every output below scans that
+    # table instead of repeating the load check and the de-duplication.
+    status = star.star_schema_load(lines, drops=todo).checkpoint(eager=True)
+    loaded = status.where(F.col("status") == "loaded").select("drop_id")
+    loaded_path = wh.path(f"batch_loaded_lines/batch_id={batch_id}")
+    lines.join(loaded, "drop_id", "left_semi").write.mode("overwrite").parquet(loaded_path)
+    s = star.Star(status=status, drops=loaded, lines=spark.read.schema(STAGED_LINE).parquet(loaded_path))
     counts = metrics.line_counts(s.fact)
     qc = metrics.qc_summary(s, counts)
     kpi = metrics.insights_summary(s, counts)
     detail = rankings.insights_detail(s)
-    rep = report.consolidated_report(qc, kpi, detail)
-    text = report.report_text(rep)
-    prompt = report.report_prompt(text)
     outputs = {
         "dim_customers": s.customers,
         "dim_products": s.products,
@@ -194,13 +218,16 @@ def process_runs(
         "qc_summary": qc,
         "insights_summary": kpi,
         "insights_detail": detail,
-        "reports": text.join(prompt, "drop_id").withColumn("run_ts", F.lit(run_ts).cast("timestamp")),
     }
-    for name, df in outputs.items():
-        cols = [f.name for f in RESULT_TABLES[name].fields]
-        out = df if "run_ts" in df.columns or "run_ts" not in cols else df.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
-        out.select(*cols).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(wh.path(name))
-
+    _write_results(wh, outputs, run_ts, batch_id)
+    # The report is built from the three result tables just written.
+    written = {n: wh.read(n).where(F.col("batch_id") == batch_id) for n in ["qc_summary", "insights_summary", "insights_detail"]}
+    rep = report.consolidated_report(written["qc_summary"], written["insights_summary"], written["insights_detail"])
+    _write_results(wh, {"consolidated_report": rep}, run_ts, batch_id)
+    rep = wh.read("consolidated_report").where(F.col("batch_id") == batch_id).drop("batch_id")
+    text = report.report_text(rep)
+    reports = text.join(report.report_prompt(text), "drop_id")
+    _write_results(wh, {"reports": reports}, run_ts, batch_id)
     # 3. Commit: record the runs.
     recorded = todo.join(status, "drop_id").select(
         "drop_id", "arrival_seq",
