@@ -590,3 +590,79 @@ SELECT customer_id,
        drop_id AS first_drop_id
 FROM starts
 """
+
+RESENT_DROP_DETECTION = _with() + f""",
+content AS (
+  SELECT drop_id, count(*) AS n_lines,
+         list_sort(list(to_json(struct_pack({", ".join(f"{c} := {c}" for c in _ALL21.split(", "))})))) AS body
+  FROM lines GROUP BY drop_id),
+ordered AS (
+  SELECT c.*, first_value(c.drop_id) OVER (PARTITION BY c.body ORDER BY i.received_at NULLS LAST, c.drop_id) AS original_drop_id
+  FROM content c LEFT JOIN inbox_drops i ON i.drop_id = c.drop_id)
+SELECT drop_id, original_drop_id, n_lines FROM ordered WHERE drop_id <> original_drop_id
+"""
+
+_IDENTITIES = """
+ids AS (
+  SELECT l.*, CAST(row_number() OVER (PARTITION BY l.drop_id, l.order_id, l.product_id ORDER BY l.row_no) AS INTEGER)
+         AS occurrence, i.sent_at, i.sender
+  FROM lines_l l LEFT JOIN inbox_drops i ON i.drop_id = l.drop_id
+  WHERE l.order_id IS NOT NULL AND l.order_id <> '' AND l.product_id IS NOT NULL)
+"""
+
+ORDER_LINE_LATEST_STATE = _with(_IDENTITIES) + f"""
+SELECT order_id, product_id, occurrence,
+       arg_max(drop_id, struct_pack(t := sent_at, d := drop_id)) AS last_drop_id,
+       arg_max({_date('actual_delivery_date')}, struct_pack(t := sent_at, d := drop_id)) AS actual_delivery_date,
+       arg_max(delivery_qty, struct_pack(t := sent_at, d := drop_id)) AS delivery_qty,
+       arg_max(on_time_in_full, struct_pack(t := sent_at, d := drop_id)) AS on_time_in_full,
+       arg_max({_date('actual_delivery_date')}, struct_pack(t := sent_at, d := drop_id)) IS NULL AS is_open,
+       count(DISTINCT drop_id) AS n_drops
+FROM ids GROUP BY 1, 2, 3
+"""
+
+DROP_CHANGE_SUMMARY = _with(_IDENTITIES) + f""",
+drops AS (SELECT l.drop_id, i.sender, i.sent_at FROM loaded l JOIN inbox_drops i ON i.drop_id = l.drop_id),
+pairs AS (
+  SELECT d.drop_id,
+         (SELECT p.drop_id FROM drops p WHERE p.sender = d.sender AND p.sent_at < d.sent_at
+          ORDER BY p.sent_at DESC, p.drop_id DESC LIMIT 1) AS prev_drop_id
+  FROM drops d),
+cur AS (SELECT p.drop_id AS pair, x.* FROM pairs p JOIN ids x ON x.drop_id = p.drop_id WHERE p.prev_drop_id IS NOT NULL),
+old AS (SELECT p.drop_id AS pair, x.* FROM pairs p JOIN ids x ON x.drop_id = p.prev_drop_id),
+both_ AS (
+  SELECT COALESCE(c.pair, o.pair) AS pair, c.order_id IS NOT NULL AS in_now, o.order_id IS NOT NULL AS in_old,
+         to_json(struct_pack({", ".join(f"{c} := c.{c}" for c in _ALL21.split(", "))}))
+           IS DISTINCT FROM to_json(struct_pack({", ".join(f"{c} := o.{c}" for c in _ALL21.split(", "))})) AS differs,
+         {_blank('o.actual_delivery_date')} AND {_date('c.actual_delivery_date')} IS NOT NULL AS delivered_now
+  FROM cur c FULL OUTER JOIN old o
+    ON c.pair = o.pair AND c.order_id = o.order_id AND c.product_id = o.product_id AND c.occurrence = o.occurrence)
+SELECT p.drop_id, p.prev_drop_id,
+       COALESCE(count(*) FILTER (WHERE in_now AND NOT in_old), 0) AS n_added,
+       COALESCE(count(*) FILTER (WHERE in_old AND NOT in_now), 0) AS n_removed,
+       COALESCE(count(*) FILTER (WHERE in_now AND in_old AND differs), 0) AS n_changed,
+       COALESCE(count(*) FILTER (WHERE in_now AND in_old AND NOT differs), 0) AS n_unchanged,
+       COALESCE(count(*) FILTER (WHERE in_now AND in_old AND differs AND delivered_now), 0) AS n_newly_delivered
+FROM pairs p LEFT JOIN both_ b ON b.pair = p.drop_id
+WHERE p.prev_drop_id IS NOT NULL
+GROUP BY p.drop_id, p.prev_drop_id
+"""
+
+STAGING_REPLACE = f"""
+WITH m AS ({INBOX_TRIGGER_MATCH}),
+last_run AS (SELECT drop_id FROM m WHERE drop_id IN (SELECT drop_id FROM order_lines_raw)
+             ORDER BY arrival_seq DESC LIMIT 1)
+SELECT DISTINCT * FROM order_lines_raw WHERE drop_id IN (SELECT drop_id FROM last_run)
+"""
+
+LATE_DROP_DETECTION = f"""
+WITH m AS ({INBOX_TRIGGER_MATCH}),
+x AS (
+  SELECT m.drop_id, m.arrival_seq, i.sent_at, i.received_at,
+         max(i.sent_at) OVER (ORDER BY m.arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM m JOIN inbox_drops i ON i.drop_id = m.drop_id)
+SELECT drop_id, arrival_seq, timezone('UTC', sent_at) AS sent_at, timezone('UTC', prior) AS max_prior_sent_at,
+       COALESCE(sent_at < prior, false) AS is_late,
+       CAST(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM x
+"""
