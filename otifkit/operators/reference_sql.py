@@ -666,3 +666,59 @@ SELECT drop_id, arrival_seq, timezone('UTC', sent_at) AS sent_at, timezone('UTC'
        CAST(floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM x
 """
+
+OTIF_ANOMALY_DETECTION = _with() + f""",
+weeks AS (
+  SELECT drop_id, customer_id, CAST(date_trunc('week', agreed_delivery_date) AS DATE) AS week_start,
+         count(*) AS n_lines, {_pct(_OTIF, 'count(*)')} AS otif_pct
+  FROM fact WHERE customer_id IS NOT NULL AND agreed_delivery_date IS NOT NULL GROUP BY 1, 2, 3),
+eligible AS (
+  SELECT *, count(*) OVER w AS k, avg(CAST(otif_pct AS DOUBLE)) OVER w AS mean_pct,
+         stddev_pop(CAST(otif_pct AS DOUBLE)) OVER w AS std_pct
+  FROM weeks WHERE n_lines >= 10 WINDOW w AS (PARTITION BY drop_id, customer_id))
+SELECT drop_id, customer_id, week_start, otif_pct, n_lines, mean_pct, std_pct,
+       (CAST(otif_pct AS DOUBLE) - mean_pct) / std_pct AS z
+FROM eligible
+WHERE k >= 4 AND std_pct > 0 AND abs(CAST(otif_pct AS DOUBLE) - mean_pct) >= 2.5 * std_pct
+"""
+
+RESTART_AFTER_STOP = f"""
+WITH m AS ({INBOX_TRIGGER_MATCH}),
+log AS (SELECT DISTINCT * FROM run_log),
+last AS (
+  SELECT drop_id, arg_max(status, struct_pack(t := logged_at,
+           r := CASE status WHEN 'published' THEN 3 WHEN 'failed' THEN 2 ELSE 1 END)) AS last_status
+  FROM log GROUP BY drop_id)
+SELECT m.drop_id, m.arrival_seq, l.last_status,
+       CASE WHEN l.last_status IN ('published', 'failed') THEN 'skip' WHEN l.last_status = 'started' THEN 'redo'
+            ELSE 'new' END AS action
+FROM m LEFT JOIN last l ON l.drop_id = m.drop_id
+"""
+
+STREAM_DROP_QC_MONITOR = _with(_COUNTS) + f""",
+m AS ({INBOX_TRIGGER_MATCH.strip()}),
+figures AS (
+  SELECT d.drop_id,
+         CASE WHEN d.drop_id IN (SELECT drop_id FROM loaded) THEN 'loaded' ELSE 'failed' END AS status,
+         CASE WHEN d.drop_id IN (SELECT drop_id FROM loaded) THEN CAST(c.n AS DECIMAL(24,6)) END AS order_lines_count,
+         {_pct('c.missing_order_date', 'c.n')} AS pct_missing_order_date,
+         {_pct('c.missing_delivery_date', 'c.n')} AS pct_missing_delivery_date,
+         {_pct('c.otif_true_count', 'c.n')} AS otif_rate_pct
+  FROM (SELECT DISTINCT drop_id FROM lines) d LEFT JOIN counts c ON c.drop_id = d.drop_id)
+SELECT m.drop_id, m.arrival_seq, f.status, f.order_lines_count, f.pct_missing_order_date,
+       f.pct_missing_delivery_date, f.otif_rate_pct,
+       list_filter([CASE WHEN f.status = 'failed' THEN 'load_failed' END,
+                    CASE WHEN f.pct_missing_delivery_date > 20 THEN 'missing_delivery' END,
+                    CASE WHEN f.pct_missing_order_date > 5 THEN 'missing_order' END,
+                    CASE WHEN f.otif_rate_pct < 50 THEN 'low_otif' END], lambda x: x IS NOT NULL) AS alerts
+FROM m JOIN figures f ON f.drop_id = m.drop_id
+"""
+
+STREAM_RUNNING_OTIF_BY_CUSTOMER = _with(_RANKS) + f""",
+m AS ({INBOX_TRIGGER_MATCH.strip()})
+SELECT b.customer_id, arg_max(b.drop_id, m.arrival_seq) AS last_drop_id, arg_max(b.otif_pct, m.arrival_seq) AS otif_pct,
+       arg_max(b.n_lines, m.arrival_seq) AS n_lines, count(*) AS n_drops,
+       max(b.otif_pct) AS best_otif_pct, min(b.otif_pct) AS worst_otif_pct
+FROM by_cust b JOIN m ON m.drop_id = b.drop_id
+GROUP BY b.customer_id
+"""
