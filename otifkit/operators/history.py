@@ -132,10 +132,14 @@ def line_identities(lines: DataFrame) -> DataFrame:
     return keyed.withColumn("occurrence", F.row_number().over(w).cast("int"))
 
 
-def order_line_latest_state(star: Star, inbox: DataFrame) -> DataFrame:
-    """Each order line's latest reported delivery state, drops applied in as-of order."""
+def order_line_latest_state(star: Star, inbox: DataFrame, keep_order_key: bool = False) -> DataFrame:
+    """Each order line's latest reported delivery state, drops applied in as-of order.
+
+    With ``keep_order_key`` the (sent_at, drop_id) key of the winning report is
+    kept as ``as_of``, which is what a later merge compares.
+    """
     ids = _with_sent_at(line_identities(star.lines), inbox)
-    order_key = F.struct(F.col("sent_at"), F.col("drop_id"))
+    order_key = F.struct(F.col("sent_at").alias("sent_at"), F.col("drop_id").alias("drop_id"))
     state = F.struct(
         F.col("drop_id").alias("last_drop_id"),
         parse_dmy("actual_delivery_date").alias("actual_delivery_date"),
@@ -143,12 +147,14 @@ def order_line_latest_state(star: Star, inbox: DataFrame) -> DataFrame:
         F.col("on_time_in_full"),
     )
     agg = ids.groupBy("order_id", "product_id", "occurrence").agg(
-        F.max_by(state, order_key).alias("s"), F.count_distinct("drop_id").alias("n_drops")
+        F.max_by(state, order_key).alias("s"), F.count_distinct("drop_id").alias("n_drops"),
+        F.max(order_key).alias("as_of"),
     )
-    return agg.select(
+    out = agg.select(
         "order_id", "product_id", "occurrence", "s.last_drop_id", "s.actual_delivery_date", "s.delivery_qty",
-        "s.on_time_in_full", F.col("s.actual_delivery_date").isNull().alias("is_open"), "n_drops",
+        "s.on_time_in_full", F.col("s.actual_delivery_date").isNull().alias("is_open"), "n_drops", "as_of",
     )
+    return out if keep_order_key else out.drop("as_of")
 
 
 def cross_drop_customer_trend(star: Star, inbox: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from otifkit.operators import approx, audits, breakdowns, history, identity, metrics, models, rankings, report, star
-from otifkit.plans import runs
+from otifkit.plans import runs, stores
 from otifkit.session import new_work_dir
 from otifkit.sources import csv_text, inbox, tables
 from otifkit.streaming import inbox_stream
@@ -243,7 +243,9 @@ def drop_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.customer_scd2_history(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+    """Loaded drops merged into a new customer history store."""
+    root = new_work_dir(spark, "customer_scd2_history")
+    return stores.apply_customer_history(spark, root, loaded_star(spark, folder), tables.inbox_drops(spark, folder))
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,11 +253,15 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return history.customer_dim_merge(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+    """Loaded drops upserted into a new customer store."""
+    root = new_work_dir(spark, "customer_dim_merge")
+    return stores.apply_customer_drops(spark, root, loaded_star(spark, folder), tables.inbox_drops(spark, folder))
 
 
 def order_line_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    return history.order_line_latest_state(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+    """Loaded drops merged into a new line-state store."""
+    root = new_work_dir(spark, "order_line_latest_state")
+    return stores.apply_line_state(spark, root, loaded_star(spark, folder), tables.inbox_drops(spark, folder))
 
 
 def cross_drop_customer_trend(spark: SparkSession, folder: str) -> DataFrame:
