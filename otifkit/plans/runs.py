@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from otifkit.operators import metrics, rankings, report, star
+from otifkit.operators import audits, metrics, rankings, report, star
 from otifkit.session import shared_dir
 from otifkit.schemas import (
     DIM_CUSTOMERS,
@@ -40,7 +40,7 @@ from otifkit.schemas import (
     RANKING_ROW,
     STAGED_LINE,
 )
-from otifkit.sources.csv_text import csv_drop_ingest
+from otifkit.sources.csv_text import csv_drop_ingest, csv_quarantine
 from otifkit.sources.inbox import DEFAULT_PHRASE, inbox_trigger_match
 from otifkit.sources.staging import staged_lines
 
@@ -102,7 +102,25 @@ RESULT_TABLES: dict[str, T.StructType] = {
     "reports": REPORTS,
 }
 
-TABLES: dict[str, T.StructType] = {**RESULT_TABLES, "runs": RUNS, "run_log": LOG, "staging": STAGED_LINE}
+LINE_QUARANTINE = T.StructType([
+    T.StructField("drop_id", T.LongType()),
+    T.StructField("row_no", T.LongType()),
+    T.StructField("reasons", T.ArrayType(T.StringType())),
+    T.StructField("batch_id", T.StringType()),
+])
+
+CSV_QUARANTINE = T.StructType([
+    T.StructField("drop_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+])
+
+TABLES: dict[str, T.StructType] = {
+    **RESULT_TABLES, "runs": RUNS, "run_log": LOG, "staging": STAGED_LINE,
+    "line_quarantine": LINE_QUARANTINE, "csv_quarantine": CSV_QUARANTINE,
+}
 
 
 @dataclass
@@ -148,15 +166,17 @@ def matching_runs(inbox: DataFrame, phrase: str = DEFAULT_PHRASE) -> DataFrame:
     return inbox_trigger_match(inbox, phrase).select("drop_id", "arrival_seq")
 
 
-def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Staged lines of the given runs; drops only found as CSV text are conformed from it."""
+def text_only_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """CSV text of the given runs whose drops have no staged rows."""
     ids = runs.select("drop_id")
-    staged = staged_lines(raw.join(ids, "drop_id", "left_semi"))
     staged_ids = raw.select("drop_id").distinct()
-    from_text = (
-        csv_drop_ingest(csv_lines.join(ids, "drop_id", "left_semi"), aliases)
-        .join(staged_ids, "drop_id", "left_anti")
-    )
+    return csv_lines.join(ids, "drop_id", "left_semi").join(staged_ids, "drop_id", "left_anti")
+
+
+def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Staged lines of the given runs; drops only found as CSV text are conformed from it."""
+    staged = staged_lines(raw.join(runs.select("drop_id"), "drop_id", "left_semi"))
+    from_text = csv_drop_ingest(text_only_lines(runs, raw, csv_lines), aliases)
     return staged.unionByName(from_text)
 
 
@@ -196,6 +216,12 @@ def process_runs(
     lines_path = wh.path(f"batch_lines/batch_id={batch_id}")
     run_lines(todo, raw, csv_lines, aliases).write.mode("overwrite").parquet(lines_path)
     lines = spark.read.schema(STAGED_LINE).parquet(lines_path)
+    # Lines that break a line rule, and CSV lines that could not be typed, go to their own tables.
+    stamp = F.lit(batch_id).alias("batch_id")
+    audits.invalid_lines_quarantine(lines).select("*", stamp).write.mode("append").parquet(wh.path("line_quarantine"))
+    csv_quarantine(text_only_lines(todo, raw, csv_lines), aliases).select("*", stamp).write.mode("append").parquet(
+        wh.path("csv_quarantine")
+    )
 
     # 2. Star, metrics, rankings and report of every loaded run.  The loaded
     # runs' lines are written once more, so every output below scans that

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from otifkit.operators import audits
 from otifkit.plans import runs
 from otifkit.sources import tables
 from tests.conftest import data_dir
@@ -37,6 +38,8 @@ def test_publish_is_once_and_failed_runs_stay_invisible(spark):
     failed = [r["drop_id"] for r in summary if r["status"] == "failed"]
     visible = wh.read_published("qc_summary", current_only=False).select("drop_id").distinct().collect()
     assert not set(failed) & {r["drop_id"] for r in visible}
+    expected = audits.invalid_lines_quarantine(runs.run_lines(runs.matching_runs(inbox), raw, csv, aliases))
+    assert wh.read("line_quarantine").count() == expected.count() > 0
     current = wh.read_published("qc_summary").select("drop_id").distinct().collect()
     cur_run = [r["drop_id"] for r in wh.runs().collect() if r["is_current"]]
     assert [r["drop_id"] for r in current] == cur_run
