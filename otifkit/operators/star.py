@@ -124,55 +124,82 @@ def fact_aggregate(fact: DataFrame) -> DataFrame:
     )
 
 
+def _key_check(raw: DataFrame, key: str, row: Column) -> DataFrame:
+    """Per drop: distinct keys, and whether any key carries two different dimension rows.
+
+    A key has two distinct rows exactly when the smallest and the largest of
+    its rows differ (rows compare field by field, nulls equal), so the check is
+    a plain min/max aggregate per (drop, key) with no distinct counting.
+    """
+    per_key = raw.where(F.col(key).isNotNull()).groupBy("drop_id", key).agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    )
+    return per_key.groupBy("drop_id").agg(
+        F.count(F.lit(1)).alias(f"n_{key}s"),
+        F.bool_or(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(f"{key}_conflict"),
+    )
+
+
 def star_schema_load(raw: DataFrame, drops: DataFrame | None = None) -> DataFrame:
     """Load outcome per drop: status, failing checks and the five table sizes.
 
-    All checks come from one aggregate over the raw rows.  A dimension holds a
-    key twice exactly when it has more distinct rows than distinct keys, so no
-    dimension has to be built to test it.  Distinct counts make repeated
-    (drop_id, row_no) copies harmless without a de-duplication shuffle.
+    The outcome joins four small per-drop aggregates over the raw rows: the
+    customer-key and product-key checks (min/max per key), the number of
+    target rows, and the line, order and bad-date figures.  Each reads only
+    the columns it needs, and a caller that only filters on the outcome never
+    computes the sizes.  Repeated (drop_id, row_no) copies change no distinct
+    count and no min/max, so no de-duplication shuffle is needed.
 
     ``drops``, when given, lists the drops to report (for instance runs whose
     file held no lines); they load with empty tables.
     """
-    cust_key = F.col("customer_id")
-    prod_key = F.col("product_id")
-    # Trim each date text once; the checks below read the trimmed columns.
-    trimmed = raw.withColumns({f"_t_{c}": trim_ws(c) for c in DATE_COLUMNS})
+    trimmed = raw.select(
+        "drop_id", "row_no", "order_id", *[trim_ws(c).alias(f"_t_{c}") for c in DATE_COLUMNS]
+    )
     bad_date = is_bad_trimmed(f"_t_{DATE_COLUMNS[0]}")
     for c in DATE_COLUMNS[1:]:
         bad_date = bad_date | is_bad_trimmed(f"_t_{c}")
-    agg = trimmed.groupBy("drop_id").agg(
+    lines = trimmed.groupBy("drop_id").agg(
         F.count_distinct("row_no").alias("n_lines"),
-        F.count_distinct(F.when(cust_key.isNotNull(), _customer_row())).alias("n_customers"),
-        F.count_distinct(cust_key).alias("n_customer_ids"),
-        F.count_distinct(F.when(prod_key.isNotNull(), _product_row())).alias("n_products"),
-        F.count_distinct(prod_key).alias("n_product_ids"),
-        F.count_distinct(F.when(cust_key.isNotNull(), _target_row())).alias("n_targets"),
         F.count_distinct(F.struct(F.col("order_id"))).alias("n_orders"),
         F.bool_or(bad_date).alias("bad_date"),
     )
-    if drops is not None:
-        counts = ["n_lines", "n_customers", "n_customer_ids", "n_products", "n_product_ids", "n_targets", "n_orders"]
-        agg = drops.select("drop_id").join(agg, "drop_id", "left").select(
-            "drop_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
-            F.coalesce(F.col("bad_date"), F.lit(False)).alias("bad_date"),
-        )
+    customers = _key_check(raw, "customer_id", _customer_row())
+    products = _key_check(raw, "product_id", _product_row())
+    targets = (
+        raw.where(F.col("customer_id").isNotNull())
+        .select("drop_id", _target_row().alias("_t"))
+        .distinct()
+        .groupBy("drop_id")
+        .agg(F.count(F.lit(1)).alias("n_targets"))
+    )
+    base = drops.select("drop_id") if drops is not None else lines.select("drop_id")
+    joined = (
+        base.join(lines, "drop_id", "left")
+        .join(customers, "drop_id", "left")
+        .join(products, "drop_id", "left")
+        .join(targets, "drop_id", "left")
+    )
+    zero = F.lit(0).cast("long")
     reason = F.concat_ws(
         ",",
-        F.when(F.col("n_customers") > F.col("n_customer_ids"), F.lit("customer_key")),
-        F.when(F.col("n_products") > F.col("n_product_ids"), F.lit("product_key")),
-        F.when(F.col("bad_date"), F.lit("bad_date")),
+        F.when(F.coalesce("customer_id_conflict", F.lit(False)), F.lit("customer_key")),
+        F.when(F.coalesce("product_id_conflict", F.lit(False)), F.lit("product_key")),
+        F.when(F.coalesce("bad_date", F.lit(False)), F.lit("bad_date")),
     )
     loaded = reason == F.lit("")
-    return agg.select(
+    sizes = {
+        "n_lines": "n_lines",
+        "n_customers": "n_customer_ids",
+        "n_products": "n_product_ids",
+        "n_targets": "n_targets",
+        "n_orders": "n_orders",
+    }
+    return joined.select(
         "drop_id",
         F.when(loaded, F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
         F.when(~loaded, reason).alias("reason"),
-        *[
-            F.when(loaded, F.col(c).cast("long")).alias(c)
-            for c in ["n_lines", "n_customers", "n_products", "n_targets", "n_orders"]
-        ],
+        *[F.when(loaded, F.coalesce(F.col(src), zero).cast("long")).alias(out) for out, src in sizes.items()],
     )
 
 
@@ -210,7 +237,11 @@ class Star:
 
 
 def build_star(raw: DataFrame, drops: DataFrame | None = None) -> Star:
-    """Validate every drop of ``raw`` and keep the lines of those that load."""
+    """Validate every drop of ``raw`` and keep the lines of those that load.
+
+    Analytics filter on the outcome only, so Spark prunes the size figures
+    and runs just the cheap key and date checks for them.
+    """
     status = star_schema_load(raw, drops)
     loaded = status.where(F.col("status") == F.lit("loaded")).select("drop_id")
     lines = staged_lines(raw).join(loaded, "drop_id", "left_semi")
