@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from otifkit.functions.dates import parse_dmy
 from otifkit.functions.numbers import dec, round6
 from otifkit.functions.text import is_blank
+from otifkit.operators.ordering import row_number_within
 from otifkit.operators.rankings import otif_by_customer
 from otifkit.operators.star import Star
 from otifkit.schemas import STAGING_NAMES
@@ -128,8 +129,7 @@ def line_identities(lines: DataFrame) -> DataFrame:
     keyed = lines.where(
         F.col("order_id").isNotNull() & (F.col("order_id") != F.lit("")) & F.col("product_id").isNotNull()
     )
-    w = Window.partitionBy("drop_id", "order_id", "product_id").orderBy("row_no")
-    return keyed.withColumn("occurrence", F.row_number().over(w).cast("int"))
+    return row_number_within(keyed, ["drop_id", "order_id", "product_id"], "row_no", "occurrence")
 
 
 def order_line_latest_state(star: Star, inbox: DataFrame, keep_order_key: bool = False) -> DataFrame:

@@ -55,3 +55,31 @@ def top_k_per_group(df: DataFrame, group: list[str], order_by: list, k: int, ran
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(int(k))).withColumn(
         rank_col, F.col(rank_col).cast("int")
     )
+
+
+def row_number_within(df: DataFrame, group: list[str], order_col: str, name: str, chunk: int = 1_000_000) -> DataFrame:
+    """``row_number()`` within ``group`` by a whole-number ``order_col``, safe for huge groups.
+
+    Rows are numbered inside windows of (group, order_col div chunk), so no
+    window partition holds more than ``chunk`` rows however large a group is.
+    Rows past the first chunk add the row counts of the group's earlier chunks;
+    those counts are computed only for groups that reach past the first chunk
+    (the ``order_col >= chunk`` filter reaches the scan), so ordinary groups pay
+    nothing extra.
+    """
+    part = F.floor(F.col(order_col) / F.lit(chunk)).cast("long")
+    w = Window.partitionBy(*group, "_chunk").orderBy(order_col)
+    local = df.withColumn("_chunk", part).withColumn("_local", F.row_number().over(w))
+    tall = df.where(F.col(order_col) >= F.lit(chunk)).select(*group).distinct()
+    counts = (
+        df.join(tall, group, "left_semi")
+        .withColumn("_chunk", part)
+        .groupBy(*group, "_chunk")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    first = local.where(F.col("_chunk") == 0).withColumn("_offset", F.lit(0).cast("long"))
+    rest = local.where(F.col("_chunk") > 0).join(offsets, group + ["_chunk"], "left")
+    both = first.unionByName(rest)
+    return both.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_chunk", "_local", "_offset")
