@@ -16,6 +16,7 @@ from otifkit.functions.dates import days_between, parse_dmy, week_start
 from otifkit.functions.flags import is_true
 from otifkit.functions.numbers import count_when, dec, dec_percent, round6, safe_percent
 from otifkit.functions.text import blank_to_null
+from otifkit.operators.ordering import sequence_number
 from otifkit.operators.star import Star
 
 
@@ -242,23 +243,34 @@ def service_targets_attainment(star: Star) -> DataFrame:
 def customer_failure_pareto(star: Star, share: float = 80) -> DataFrame:
     """The fewest customers, worst first, that account for ``share``% of failed OTIF lines.
 
-    The running total is a window over one row per failing customer of a
-    drop (never over lines).
+    Customers are ranked by failed lines (descending) then id.  No window runs
+    over a drop's customers: a range-partitioned sequence numbers all
+    (drop, customer) rows in rank order, and the running total of a customer
+    is the failures of every customer with a larger count (from a per-drop
+    histogram of counts, whose size is bounded by the number of distinct
+    counts) plus its own count times its position among customers with the
+    same count.
     """
     failed = star.lines.where(F.col("customer_id").isNotNull() & (F.col("on_time_in_full") == F.lit(False)))
     per = failed.groupBy("drop_id", "customer_id").agg(F.count(F.lit(1)).alias("n_failed"))
-    order = Window.partitionBy("drop_id").orderBy(F.col("n_failed").desc(), F.col("customer_id"))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seq = sequence_number(per.withColumn("_neg", -F.col("n_failed")), ["drop_id", "_neg", "customer_id"], "_seq")
+    buckets = seq.groupBy("drop_id", "n_failed").agg(
+        F.min("_seq").alias("_bucket_start"), F.count(F.lit(1)).alias("_c")
+    )
+    larger = Window.partitionBy("drop_id").orderBy(F.col("n_failed").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("drop_id")
-    ranked = (
-        per.withColumn("rank", F.row_number().over(order).cast("int"))
-        .withColumn("cum", F.sum("n_failed").over(running))
-        .withColumn("total", F.sum("n_failed").over(whole))
-        .withColumn("cum_share_pct", safe_percent(F.col("cum"), F.col("total")))
+    hist = buckets.select(
+        "drop_id", "n_failed", "_bucket_start",
+        F.coalesce(F.sum(F.col("n_failed") * F.col("_c")).over(larger), F.lit(0)).alias("_above"),
+        F.sum(F.col("n_failed") * F.col("_c")).over(whole).alias("_total"),
+        F.min("_bucket_start").over(whole).alias("_drop_start"),
     )
-    prev = F.lag("cum_share_pct").over(order)
-    return (
-        ranked.withColumn("prev_share", prev)
-        .where(F.col("prev_share").isNull() | (F.col("prev_share") < F.lit(share)))
-        .select("drop_id", "rank", "customer_id", "n_failed", "cum_share_pct")
+    ranked = seq.join(hist, ["drop_id", "n_failed"]).select(
+        "drop_id", "customer_id", "n_failed", "_total",
+        (F.col("_seq") - F.col("_drop_start") + 1).cast("int").alias("rank"),
+        (F.col("_above") + F.col("n_failed") * (F.col("_seq") - F.col("_bucket_start") + 1)).alias("_cum"),
+    )
+    prev_share = safe_percent(F.col("_cum") - F.col("n_failed"), F.col("_total"))
+    return ranked.where((F.col("rank") == 1) | (prev_share < F.lit(share))).select(
+        "drop_id", "rank", "customer_id", "n_failed", safe_percent(F.col("_cum"), F.col("_total")).alias("cum_share_pct")
     )
