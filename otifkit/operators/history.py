@@ -54,7 +54,10 @@ def product_price_history(star: Star, inbox: DataFrame) -> DataFrame:
     v = _versions(rows, "product_id", ["price_usd"])
     w = Window.partitionBy("product_id").orderBy("version")
     prev = F.lag("price_usd").over(w)
-    change = F.when(prev != 0, round6((F.col("price_usd") - prev).cast("decimal(38,6)") * 100 / prev.cast("decimal(38,6)")))
+    change = F.when(
+        (prev != 0) & (F.col("price_usd") != 0),
+        round6((F.col("price_usd") - prev).cast("decimal(38,6)") * 100 / prev.cast("decimal(38,6)")),
+    )
     return v.select(
         "product_id", "version", "price_usd", F.col("sent_at").alias("valid_from"), "valid_to",
         change.alias("change_pct"),

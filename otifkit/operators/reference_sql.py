@@ -569,7 +569,7 @@ v AS (
          lag(price_usd) OVER (PARTITION BY product_id ORDER BY sent_at, drop_id) AS prev_v
   FROM starts)
 SELECT product_id, version, price_usd, timezone('UTC', sent_at) AS valid_from, timezone('UTC', valid_to) AS valid_to,
-       CASE WHEN prev_v IS NOT NULL AND prev_v <> 0 AND price_usd IS NOT NULL
+       CASE WHEN prev_v IS NOT NULL AND prev_v <> 0 AND price_usd IS NOT NULL AND price_usd <> 0
             THEN CAST(round(CAST(100 * (price_usd - prev_v) AS DECIMAL(38,6)) / prev_v, 6) AS DECIMAL(24,6)) END AS change_pct
 FROM v
 """
