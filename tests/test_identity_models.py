@@ -83,3 +83,18 @@ def test_late_risk_and_delay_models_beat_their_bars(spark):
     sent = train.sent_at if train.sent_at.dt.tz is not None else train.sent_at.dt.tz_localize("UTC")
     median = train[(sent < cutoff)].days_late.dropna().median()
     assert np.abs(fc.pred_days_late - fc.days_late).mean() <= np.abs(median - fc.days_late).mean()
+
+
+def test_segments_cover_every_customer_once_and_repeat(spark):
+    folder = data_dir("sf0.01")
+    first = queries.customer_service_segments(spark, folder).toPandas()
+    second = queries.customer_service_segments(spark, folder).toPandas()
+    star = queries.loaded_star(spark, folder)
+    customers = {r["customer_id"] for r in star.lines.where("customer_id IS NOT NULL").select("customer_id").distinct().collect()}
+    assert set(first.customer_id) == customers and first.customer_id.is_unique
+    assert first.segment.between(0, 3).all()
+    merged = first.merge(second, on="customer_id")
+    assert (merged.segment_x == merged.segment_y).all()
+    # Segments separate service levels: their mean OTIF% differ by a clear margin.
+    means = first.groupby("segment").otif_pct.mean()
+    assert means.max() - means.min() > 10
