@@ -274,3 +274,34 @@ def customer_failure_pareto(star: Star, share: float = 80) -> DataFrame:
     return ranked.where((F.col("rank") == 1) | (prev_share < F.lit(share))).select(
         "drop_id", "rank", "customer_id", "n_failed", safe_percent(F.col("_cum"), F.col("_total")).alias("cum_share_pct")
     )
+
+
+FAILURE_CAUSES = ["open", "late_and_short", "late", "short", "flag_only"]
+
+
+def otif_failure_causes(star: Star) -> DataFrame:
+    """Why lines missed OTIF: per loaded drop, lines whose supplied OTIF flag is not true, by cause.
+
+    Causes, first that applies: ``open`` (no actual delivery date),
+    ``late_and_short`` (delivered after the agreed date and below the ordered
+    quantity), ``late``, ``short``, and ``flag_only`` (dates and quantities do
+    not show a miss, or cannot tell).  Shares are of the drop's missed lines.
+    """
+    f = star.fact.where(~is_true("on_time_in_full"))
+    late = F.coalesce(F.col("actual_delivery_date") > F.col("agreed_delivery_date"), F.lit(False))
+    short = F.coalesce(F.col("delivery_qty") < F.col("order_qty"), F.lit(False))
+    cause = (
+        F.when(F.col("actual_delivery_date").isNull(), F.lit("open"))
+        .when(late & short, F.lit("late_and_short"))
+        .when(late, F.lit("late"))
+        .when(short, F.lit("short"))
+        .otherwise(F.lit("flag_only"))
+    )
+    per = f.withColumn("cause", cause).groupBy("drop_id", "cause").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("customer_id").alias("n_customers")
+    )
+    total = Window.partitionBy("drop_id")
+    return per.select(
+        "drop_id", "cause", "n_lines",
+        safe_percent(F.col("n_lines"), F.sum("n_lines").over(total)).alias("share_pct"), "n_customers",
+    )

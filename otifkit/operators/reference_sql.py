@@ -722,3 +722,19 @@ SELECT b.customer_id, arg_max(b.drop_id, m.arrival_seq) AS last_drop_id, arg_max
 FROM by_cust b JOIN m ON m.drop_id = b.drop_id
 GROUP BY b.customer_id
 """
+
+OTIF_FAILURE_CAUSES = _with() + f""",
+missed AS (
+  SELECT drop_id, customer_id,
+         CASE WHEN actual_delivery_date IS NULL THEN 'open'
+              WHEN COALESCE(actual_delivery_date > agreed_delivery_date, false)
+                   AND COALESCE(delivery_qty < order_qty, false) THEN 'late_and_short'
+              WHEN COALESCE(actual_delivery_date > agreed_delivery_date, false) THEN 'late'
+              WHEN COALESCE(delivery_qty < order_qty, false) THEN 'short'
+              ELSE 'flag_only' END AS cause
+  FROM fact WHERE on_time_in_full IS NOT TRUE)
+SELECT drop_id, cause, count(*) AS n_lines,
+       {_pct('count(*)', 'sum(count(*)) OVER (PARTITION BY drop_id)')} AS share_pct,
+       count(DISTINCT customer_id) AS n_customers
+FROM missed GROUP BY drop_id, cause
+"""

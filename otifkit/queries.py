@@ -411,3 +411,7 @@ def otif_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return identity.customer_identity_resolution(_staged(spark, folder))
+
+
+def otif_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.otif_failure_causes(loaded_star(spark, folder))
