@@ -3,8 +3,7 @@
 Jobs that write tables (staging, star, runs, stream checkpoints) put them under
 the folder named by ``spark.checkpoint.dir``, which on a cluster is a shared
 file system every executor can reach.  The setting is read from the session;
-only a session that has none (a single-machine run) gets a fresh folder of its
-own.
+only a single-machine session that has none gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -34,7 +33,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only when unset."""
+    """The session's checkpoint folder.
+
+    When none is set, a single-machine session (``local`` master) gets a fresh
+    local folder; on a cluster a local folder would not be visible to every
+    executor, so the setting is required there.
+    """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
@@ -43,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return jsc.sc().getCheckpointDir().get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on a file system shared by all executors")
     local = tempfile.mkdtemp(prefix="otifkit-")
     spark.sparkContext.setCheckpointDir(local)
     return jsc.sc().getCheckpointDir().get()

@@ -31,3 +31,11 @@ def test_top_k_per_group_keeps_lowest(spark):
     df = spark.createDataFrame([(g, v) for g in "ab" for v in range(20)], "g string, v int")
     got = top_k_per_group(df, ["g"], [F.col("v")], 3).collect()
     assert sorted((r["g"], r["v"], r["rank"]) for r in got) == [(g, v, v + 1) for g in "ab" for v in range(3)]
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from otifkit.session import new_work_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    assert new_work_dir(spark, "x").startswith(base.rstrip("/") + "/otifkit/x/")
