@@ -64,3 +64,19 @@ def test_staging_holds_only_the_last_run(spark):
     staged = runs.staging_replace(inbox, raw)
     assert staged.select("drop_id").distinct().count() == 1
     assert staged.count() == staged.select("drop_id", "row_no").distinct().count()
+
+
+def test_published_text_equals_the_report_job(spark):
+    from otifkit import queries
+
+    folder = data_dir("sf0.01")
+    wh = runs.Warehouse(spark, tempfile.mkdtemp(prefix="otifkit-wh-"))
+    inbox, raw, csv, aliases = _inputs(spark, folder)
+    summary = {r["drop_id"]: r for r in runs.process_runs(wh, runs.matching_runs(inbox), raw, csv, aliases).collect()}
+    direct = {r["drop_id"]: r["data_text"] for r in queries.report_text(spark, folder).collect()}
+    shared = [d for d in direct if d in summary]
+    assert shared
+    for d in shared:
+        assert summary[d]["status"] == "published"
+        assert summary[d]["data_text"] == direct[d]
+        assert summary[d]["n_report_lines"] == len(direct[d].split("\n"))
