@@ -7,10 +7,12 @@ one real customer.
 
 Components are found by min-label propagation on the bipartite graph: every
 id starts with itself as label; each round a key takes the smallest label of
-its ids and each id the smallest label of its keys.  Each round is a pair of
-aggregations over the (distinct) id-key edges, so a key shared by very many
-ids is combined map-side; the labels are checkpointed every round to keep the
-plan short.  Rounds stop when no label changes (at most the graph's diameter).
+its ids and each id the smallest label of its keys, then the label of its
+label (pointer jumping, so long chains collapse in logarithmically many
+rounds).  Each round is a few aggregations and joins over the (distinct)
+id-key edges, so a key shared by very many ids is combined map-side; labels
+are checkpointed every round to keep the plan short.  Rounds stop when no
+label changes.
 """
 
 from __future__ import annotations
@@ -34,15 +36,24 @@ def identity_edges(lines: DataFrame) -> DataFrame:
     return by_norm.unionByName(by_name).distinct()
 
 
-def connected_ids(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Component label (smallest id) of every id in an id-key edge list."""
+def connected_ids(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Component label (smallest id) of every id in an id-key edge list.
+
+    Rounds run until no label changes; with pointer jumping that takes about
+    log2 of the longest chain.  ``max_rounds`` only guards against a runaway
+    loop: reaching it raises instead of returning incomplete components.
+    """
     shared_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint(eager=True)
     for _ in range(max_rounds):
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("label"))
+        spread = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("label").alias("label"))
+        # Pointer jumping: also take the label of one's label, which halves label chains every round.
+        parent = spread.select(F.col("customer_id").alias("_p"), F.col("label").alias("_pl"))
         new = (
-            edges.join(key_label, "key").groupBy("customer_id").agg(F.min("label").alias("label"))
+            spread.join(parent, spread["label"] == parent["_p"], "left")
+            .select("customer_id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
@@ -51,6 +62,8 @@ def connected_ids(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"customer components did not settle within {max_rounds} rounds")
     return labels
 
 

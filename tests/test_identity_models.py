@@ -98,3 +98,12 @@ def test_segments_cover_every_customer_once_and_repeat(spark):
     # Segments separate service levels: their mean OTIF% differ by a clear margin.
     means = first.groupby("segment").otif_pct.mean()
     assert means.max() - means.min() > 10
+
+
+def test_identity_long_chain_collapses(spark):
+    from otifkit.operators.identity import connected_ids
+
+    # A made-up chain of 40 ids, each linked to the next by a shared key.
+    edges = [(f"id{i:03d}", f"k{i}") for i in range(40)] + [(f"id{i + 1:03d}", f"k{i}") for i in range(39)]
+    got = connected_ids(spark.createDataFrame(edges, "customer_id string, key string")).collect()
+    assert {r["label"] for r in got} == {"id000"} and len(got) == 40
