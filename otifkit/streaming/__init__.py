@@ -1,0 +1 @@
+"""Structured Streaming jobs driven by arriving e-mails."""
