@@ -2,9 +2,11 @@
 
 ``spark.read.format("warc").load(folder)`` plans one or more partitions per
 archive file, each a byte range that starts at a record.  Filters on the record
-type and on named headers are pushed into the reader, which parses a record's
-header first and skips the payload of records that fail them.  With option
-``payload`` set to ``false`` no payload is read at all.  Writing goes through the
+type and on named headers are pushed into the reader.  Archives are ``.warc.gz``
+files with a gzip member for each record, whose size stands in the member's
+header (extra field ``sl``), so the reader decodes a record's first bytes, parses
+its headers, and jumps over the payload of records that fail the filters.  With
+option ``payload`` set to ``false`` no payload is decoded at all.  Writing goes through the
 same format: each task writes one file under a temporary name, and only the
 files of successful tasks are moved to their final names, so lost executors and
 retried tasks leave no partial or doubled archives.
@@ -20,8 +22,11 @@ folder without records.
 
 from __future__ import annotations
 
+import io
 import json
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow.fs as pafs
@@ -46,6 +51,12 @@ HEADERS = {
     "refers_to": "WARC-Refers-To",
 }
 SPLIT_BYTES = 64 << 20
+COMPRESSION = 4
+#: How much of a record is decoded at a time while its headers are sought.
+HEADER_BYTES = 512
+READ_BYTES = 1 << 18
+#: Gzip member header with one extra field: the sizes of the member and of the record.
+MEMBER = struct.Struct("<4sIBBH2sHII")
 
 
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
@@ -54,7 +65,7 @@ def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 def record_bytes(row) -> bytes:
-    """One archive record: headers, a blank line, the payload, and two line ends."""
+    """One archive record as a gzip member: headers, a blank line, the payload, and two line ends."""
     payload = bytes(row["payload"] or b"") if row["record_type"] == "response" else b""
     lines = [VERSION]
     for column, header in HEADERS.items():
@@ -62,21 +73,18 @@ def record_bytes(row) -> bytes:
             value = str(row[column]).replace("\r", "%0D").replace("\n", "%0A")
             lines.append(f"{header}: {value}\r\n".encode())
     lines.append(f"Content-Length: {len(payload)}\r\n\r\n".encode())
-    return b"".join([*lines, payload, b"\r\n\r\n"])
+    record = b"".join([*lines, payload, b"\r\n\r\n"])
+    packer = zlib.compressobj(COMPRESSION, zlib.DEFLATED, -zlib.MAX_WBITS)
+    packed = packer.compress(record) + packer.flush()
+    head = MEMBER.pack(b"\x1f\x8b\x08\x04", 0, 0, 255, 12, b"sl", 8, MEMBER.size + len(packed) + 8, len(record) & 0xFFFFFFFF)
+    return head + packed + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
-def read_header(stream) -> dict[str, str] | None:
-    """The headers of the record at the stream's position, or None at the end."""
-    line = stream.readline()
-    if not line:
-        return None
-    if line != VERSION:
-        raise ValueError(f"no WARC record at byte {stream.tell() - len(line)}")
-    headers = {}
-    while (line := stream.readline()) not in (b"\r\n", b""):
-        name, _, value = line.decode().rstrip("\r\n").partition(": ")
-        headers[name] = value
-    return headers
+def parse_headers(head: bytes) -> dict[str, str]:
+    if not head.startswith(VERSION):
+        raise ValueError("not a WARC record")
+    pairs = (line.partition(": ") for line in head[len(VERSION) :].decode().split("\r\n"))
+    return {name: value for name, _, value in pairs}
 
 
 class FileRange(InputPartition):
@@ -106,7 +114,7 @@ class WarcReader(DataSourceReader):
         fs, root = open_folder(self.folder)
         planned: list[InputPartition] = []
         for info in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
-            if info.path.endswith(".warc"):
+            if info.path.endswith(".warc.gz"):
                 with fs.open_input_stream(f"{info.path}.idx") as index:
                     starts = json.loads(index.read())
                 planned += [FileRange(info.path, a, b) for a, b in zip(starts, [*starts[1:], info.size])]
@@ -117,58 +125,28 @@ class WarcReader(DataSourceReader):
             return
         fs, _ = open_folder(self.folder)
         with fs.open_input_file(partition.path) as raw:
-            stream = _Lines(raw, partition.start)
-            while stream.tell() < partition.end and (headers := read_header(stream)) is not None:
-                length = int(headers["Content-Length"])
+            raw.seek(partition.start)
+            file = io.BufferedReader(raw, READ_BYTES)
+            at = partition.start
+            while at < partition.end:
+                size = MEMBER.unpack(file.read(MEMBER.size))[7]
+                left, unpack, head = size - MEMBER.size, zlib.decompressobj(-zlib.MAX_WBITS), b""
+                while (end := head.find(b"\r\n\r\n")) < 0:
+                    block = file.read(min(left, HEADER_BYTES))
+                    if not block:
+                        raise ValueError(f"{partition.path} ends inside a record")
+                    left -= len(block)
+                    head += unpack.decompress(block)
+                headers = parse_headers(head[:end])
                 row = {c: headers.get(h) for c, h in HEADERS.items()}
                 row["payload_bytes"] = int(row["payload_bytes"])
                 if all(row[c] in values for c, values in self.wanted.items()):
                     if self.payload:
-                        row["payload"] = stream.read(length)
-                    else:
-                        stream.skip(length)
+                        body = head[end + 4 :] + unpack.decompress(file.read(left))
+                        row["payload"], left = body[: int(headers["Content-Length"])], 0
                     yield tuple(row.get(c) for c in self.schema.names)
-                else:
-                    stream.skip(length)
-                stream.skip(4)
-
-
-class _Lines:
-    """Buffered lines and jumps over a random-access file."""
-
-    BLOCK = 1 << 18
-
-    def __init__(self, raw, start: int):
-        self.raw, self.at, self.buffer, self.offset = raw, start, b"", 0
-        raw.seek(start)
-
-    def tell(self) -> int:
-        return self.at
-
-    def _more(self) -> bool:
-        block = self.raw.read(self.BLOCK)
-        self.buffer, self.offset = self.buffer[self.offset :] + block, 0
-        return bool(block)
-
-    def readline(self) -> bytes:
-        while (end := self.buffer.find(b"\n", self.offset)) < 0:
-            if not self._more():
-                end = len(self.buffer) - 1
-                break
-        line = self.buffer[self.offset : end + 1]
-        self.offset, self.at = end + 1, self.at + len(line)
-        return line
-
-    def read(self, size: int) -> bytes:
-        held = self.buffer[self.offset : self.offset + size]
-        self.offset, self.at = self.offset + len(held), self.at + size
-        return held if len(held) == size else held + self.raw.read(size - len(held))
-
-    def skip(self, size: int) -> None:
-        held = min(size, len(self.buffer) - self.offset)
-        self.offset, self.at = self.offset + held, self.at + size
-        if held < size:
-            self.raw.seek(self.at)
+                file.seek(left, io.SEEK_CUR)
+                at += size
 
 
 class WrittenFile(WriterCommitMessage):
@@ -184,14 +162,14 @@ class WarcWriter(DataSourceWriter):
         fs, root = open_folder(self.folder)
         name, starts, at = uuid.uuid4().hex, [0], 0
         fs.create_dir(f"{root}/_unfinished", recursive=True)
-        with fs.open_output_stream(f"{root}/_unfinished/{name}.warc") as out:
+        with fs.open_output_stream(f"{root}/_unfinished/{name}.warc.gz", compression=None) as out:
             for row in rows:
                 if at - starts[-1] >= SPLIT_BYTES:
                     starts.append(at)
                 record = record_bytes(row)
                 out.write(record)
                 at += len(record)
-        with fs.open_output_stream(f"{root}/_unfinished/{name}.warc.idx") as out:
+        with fs.open_output_stream(f"{root}/_unfinished/{name}.warc.gz.idx") as out:
             out.write(json.dumps(starts).encode())
         return WrittenFile(name)
 
@@ -199,7 +177,7 @@ class WarcWriter(DataSourceWriter):
         fs, root = open_folder(self.folder)
         for message in messages:
             if message is not None:
-                for end in (".warc.idx", ".warc"):
+                for end in (".warc.gz.idx", ".warc.gz"):
                     fs.move(f"{root}/_unfinished/{message.name}{end}", f"{root}/{message.name}{end}")
 
     def abort(self, messages: list[WriterCommitMessage]) -> None:
