@@ -61,3 +61,8 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
 def week_start(c: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", col_(c)).cast("date")
+
+
+def utc_date(moment: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

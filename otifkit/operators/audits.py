@@ -114,7 +114,8 @@ def content_fingerprint(lines: DataFrame) -> DataFrame:
     A line hashes over its 21 columns; summing the hashes makes the result
     independent of row order and equal for equal multisets of lines.
     """
-    cols = [F.col(c) for c in STAGING_NAMES]
+    # Hash functions skip nulls; the null flags keep a value in one column apart from the same value in the next.
+    cols = [x for c in STAGING_NAMES for x in (F.col(c), F.col(c).isNull())]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.hash(F.lit("otifkit"), *cols).cast("decimal(38,0)") * F.lit(4294967296) + F.hash(*cols, F.lit(7)).cast(
         "decimal(38,0)"

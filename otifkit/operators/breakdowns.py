@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from otifkit.functions.dates import days_between, parse_dmy, week_start
+from otifkit.functions.dates import days_between, parse_dmy, utc_date, week_start
 from otifkit.functions.flags import is_true
 from otifkit.functions.numbers import count_when, dec, dec_percent, round6, safe_percent
 from otifkit.functions.text import blank_to_null
@@ -120,7 +120,7 @@ def backlog_aging(star: Star, inbox: DataFrame) -> DataFrame:
     per_date = open_lines.groupBy("drop_id", "agreed_delivery_date").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("order_qty").alias("open_qty")
     )
-    as_of = inbox.select("drop_id", F.to_date("sent_at").alias("as_of"))
+    as_of = inbox.select("drop_id", utc_date("sent_at").alias("as_of"))
     age = days_between("as_of", "agreed_delivery_date")
     bucket = (
         F.when(F.col("agreed_delivery_date").isNull(), F.lit("no_agreed_date"))
@@ -186,7 +186,7 @@ def short_shipment_value(star: Star) -> DataFrame:
     per = f.groupBy("drop_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(missing).alias("short"),
-        F.sum(F.when(priced, missing.cast("decimal(38,6)") * F.col("price_usd"))).alias("value"),
+        F.sum(F.when(priced, missing.cast("decimal(19,6)") * F.col("price_usd").cast("decimal(18,6)"))).alias("value"),
         count_when(priced).alias("n_priced"),
     )
     return per.select(

@@ -206,7 +206,7 @@ def process_runs(
     """
     spark = wh.spark
     wh.create_tables()
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     batch_id = uuid.uuid4().hex
     todo = runs.join(wh.read("runs").select("drop_id"), "drop_id", "left_anti").select("drop_id", "arrival_seq")
     shared_dir(spark)
@@ -254,7 +254,12 @@ def process_runs(
     text = report.report_text(rep)
     reports = text.join(report.report_prompt(text), "drop_id")
     _write_results(wh, {"reports": reports}, run_ts, batch_id)
-    # 3. Commit: record the runs.
+    # 3. Staging holds the lines of the latest run; a pass without new runs leaves it alone.
+    last = todo.orderBy(F.col("arrival_seq").desc()).limit(1).select("drop_id")
+    if not last.isEmpty():
+        lines.join(last, "drop_id", "left_semi").write.mode("overwrite").parquet(wh.path("staging"))
+
+    # 4. Commit: record the runs.
     recorded = todo.join(status, "drop_id").select(
         "drop_id", "arrival_seq",
         F.when(F.col("status") == "loaded", F.lit("published")).otherwise(F.lit("failed")).alias("status"),
@@ -262,10 +267,6 @@ def process_runs(
     )
     _stamp(recorded, run_ts, batch_id).select(*RUNS.fieldNames()).write.mode("append").parquet(wh.path("runs"))
 
-    # Staging holds the lines of the latest run of the batch.
-    last = todo.orderBy(F.col("arrival_seq").desc()).limit(1).select("drop_id")
-    lines.join(last, "drop_id", "left_semi").write.mode("overwrite").parquet(wh.path("staging"))
-
     n_lines = rep.groupBy("drop_id").agg(F.count(F.lit(1)).cast("int").alias("n_report_lines"))
     return (
         wh.read("runs").where(F.col("batch_id") == batch_id)
@@ -321,13 +322,13 @@ def resume(
     log = prior_log.select(*LOG.fieldNames()).unionByName(wh.read("run_log"))
     actions = resume_actions(matching_runs(inbox, phrase), log).checkpoint(eager=True)
     todo = actions.where(F.col("action") != "skip").select("drop_id", "arrival_seq")
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     todo.select("drop_id", F.lit("started").alias("status"), F.lit(started).cast("timestamp").alias("logged_at"),
                 F.lit(None).cast("string").alias("message")).write.mode("append").parquet(wh.path("run_log"))
     # An unfinished attempt never reached the commit step, so it left no row in
     # ``runs`` and is processed afresh.
     summary = process_runs(wh, todo, raw, csv_lines, aliases, started).checkpoint(eager=True)
-    done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    done = dt.datetime.now(dt.timezone.utc)
     summary.select("drop_id", "status", F.lit(done).cast("timestamp").alias("logged_at"),
                    F.lit(None).cast("string").alias("message")).write.mode("append").parquet(wh.path("run_log"))
     return actions

@@ -340,7 +340,7 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_warehouse(spark: SparkSession, folder: str, purpose: str):
     wh = runs.Warehouse(spark, new_work_dir(spark, purpose))
-    stream = inbox_stream.inbox_stream(spark, folder, "inbox_drops.parquet")
+    stream = inbox_stream.inbox_table_stream(spark, folder)
     return wh, stream
 
 
@@ -361,7 +361,7 @@ def stream_running_otif_by_customer(spark: SparkSession, folder: str) -> DataFra
 
 
 def stream_weekly_otif_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    stream = inbox_stream.inbox_stream(spark, folder, "inbox_drops.parquet")
+    stream = inbox_stream.inbox_table_stream(spark, folder)
     sink = new_work_dir(spark, "stream_weekly_otif_watermark")
     return inbox_stream.stream_weekly_otif_watermark(spark, stream, tables.order_lines_raw(spark, folder), sink)
 
