@@ -18,6 +18,9 @@ where there is one, follows the new text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +43,6 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
-#: Every pattern needs one of these, which most texts lack.
-HINT = rf"[\d@]|{'|'.join(MALE + FEMALE)}"
 
 
 def same_entity(entity: Column) -> Column:
@@ -89,9 +90,14 @@ def surrogate(entity: Column, attempt: Column, key: str = KEY) -> Column:
     )
 
 
+def may_be_private(text: Column) -> Column:
+    """Whether a text has a digit, an @ or a title: every pattern needs one of them, and most texts lack all."""
+    return reduce(or_, [text.contains(title) for title in MALE + FEMALE], text.rlike(r"[\d@]"))
+
+
 def entities(text: Column) -> Column:
     """All personal data of a text, in order."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.when(may_be_private(text), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def distinct_surrogates(found: DataFrame, key: str = KEY, max_rounds: int = 50) -> DataFrame:
