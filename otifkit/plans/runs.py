@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,20 @@ CONSOLIDATED = T.StructType([
     T.StructField("n_lines", T.LongType()),
 ])
 
-# Result tables written per batch, with their declared schemas.
+LINE_QUARANTINE = T.StructType([
+    T.StructField("drop_id", T.LongType()),
+    T.StructField("row_no", T.LongType()),
+    T.StructField("reasons", T.ArrayType(T.StringType())),
+])
+
+CSV_QUARANTINE = T.StructType([
+    T.StructField("drop_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("field", T.StringType()),
+])
+
+# Result tables, kept by batch in folders ``batch_id=<id>``, with their declared schemas.
 RESULT_TABLES: dict[str, T.StructType] = {
     "dim_customers": DIM_CUSTOMERS,
     "dim_products": DIM_PRODUCTS,
@@ -100,27 +113,19 @@ RESULT_TABLES: dict[str, T.StructType] = {
     "insights_detail": _with(RANKING_ROW, _TS),
     "consolidated_report": CONSOLIDATED,
     "reports": REPORTS,
+    "line_quarantine": LINE_QUARANTINE,
+    "csv_quarantine": CSV_QUARANTINE,
 }
 
-LINE_QUARANTINE = T.StructType([
-    T.StructField("drop_id", T.LongType()),
-    T.StructField("row_no", T.LongType()),
-    T.StructField("reasons", T.ArrayType(T.StringType())),
-    T.StructField("batch_id", T.StringType()),
-])
+TABLES: dict[str, T.StructType] = {**RESULT_TABLES, "runs": RUNS, "run_log": LOG, "staging": STAGED_LINE}
 
-CSV_QUARANTINE = T.StructType([
-    T.StructField("drop_id", T.LongType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("field", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
-])
 
-TABLES: dict[str, T.StructType] = {
-    **RESULT_TABLES, "runs": RUNS, "run_log": LOG, "staging": STAGED_LINE,
-    "line_quarantine": LINE_QUARANTINE, "csv_quarantine": CSV_QUARANTINE,
-}
+@dataclass
+class Batch:
+    """Runs processed together: their id in the result tables and their time stamp."""
+
+    run_ts: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
+    batch_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 @dataclass
@@ -135,14 +140,28 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create every table that is missing, with its declared schema; leave existing ones alone."""
-        for name, schema in TABLES.items():
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+        for name in TABLES:
+            empty = self.spark.createDataFrame([], self.schema(name)).write.mode("ignore")
+            (empty.partitionBy("batch_id") if name in RESULT_TABLES else empty).parquet(self.path(name))
+
+    def schema(self, table: str) -> T.StructType:
+        return _with(TABLES[table], ("batch_id", T.StringType())) if table in RESULT_TABLES else TABLES[table]
 
     def read(self, table: str) -> DataFrame:
-        schema = TABLES[table]
-        if table in RESULT_TABLES:
-            schema = _with(schema, ("batch_id", T.StringType()))
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+
+    def write_batch(self, table: str, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Write a batch's rows of a result table, stamped where it has a ``run_ts``, and read them back."""
+        columns = RESULT_TABLES[table].fieldNames()
+        if "run_ts" in columns:
+            rows = rows.withColumn("run_ts", F.lit(batch.run_ts).cast("timestamp"))
+        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch.batch_id}")
+        return self.read(table).where(F.col("batch_id") == batch.batch_id).drop("batch_id")
+
+    def replace_staging(self, lines: DataFrame) -> DataFrame:
+        """Overwrite the staging table with ``lines`` and read it back."""
+        lines.select(*STAGED_LINE.fieldNames()).write.mode("overwrite").parquet(self.path("staging"))
+        return self.read("staging")
 
     def runs(self) -> DataFrame:
         """Recorded runs with ``is_current`` marking the latest published one."""
@@ -153,11 +172,16 @@ class Warehouse:
         ).drop("_cur")
 
     def read_published(self, table: str, current_only: bool = True) -> DataFrame:
-        """Rows of a result table that belong to published runs (the current one by default)."""
-        runs = self.runs().where(F.col("status") == "published")
+        """Rows of a result table that belong to published runs (the current one by default).
+
+        The current run is one row, so its batch is a constant that selects a single folder.
+        """
+        published = self.runs().where(F.col("status") == "published")
         if current_only:
-            runs = runs.where("is_current")
-        keys = runs.select("drop_id", "batch_id")
+            run = published.where("is_current").first()
+            mine = (F.col("batch_id") == run.batch_id) & (F.col("drop_id") == run.drop_id) if run else F.lit(False)
+            return self.read(table).where(mine).drop("batch_id")
+        keys = published.select("drop_id", "batch_id")
         return self.read(table).join(keys, ["drop_id", "batch_id"], "left_semi").drop("batch_id")
 
 
@@ -180,16 +204,24 @@ def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: Da
     return staged.unionByName(from_text)
 
 
-def _stamp(df: DataFrame, run_ts: dt.datetime, batch_id: str) -> DataFrame:
-    return df.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).withColumn("batch_id", F.lit(batch_id))
-
+def load_star(
+    wh: Warehouse, lines: DataFrame, batch: Batch, drops: DataFrame | None = None, copies: bool = False
+) -> star.Star:
+    """Write the five star tables of every drop that loads; a failed drop writes nothing.
 
-def _write_results(wh: Warehouse, outputs: dict[str, DataFrame], run_ts: dt.datetime, batch_id: str) -> None:
-    stamp = F.lit(run_ts).cast("timestamp")
-    for name, df in outputs.items():
-        cols = [f.name for f in RESULT_TABLES[name].fields]
-        out = df.withColumn("run_ts", stamp) if "run_ts" in cols else df
-        out.select(*cols).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(wh.path(name))
+    ``copies`` tells that lines may be repeated, which only matters to the line fact.
+    """
+    shared_dir(wh.spark)
+    status = star.star_schema_load(lines, drops).checkpoint()
+    loaded = status.where(F.col("status") == "loaded").select("drop_id")
+    lines = lines.join(loaded, "drop_id", "left_semi")
+    wh.write_batch("dim_customers", star.dim_customers(lines), batch)
+    wh.write_batch("dim_products", star.dim_products(lines), batch)
+    wh.write_batch("dim_targets_orders", star.dim_targets_orders(lines), batch)
+    lines = staged_lines(lines) if copies else lines
+    fact = wh.write_batch("fact_order_line", star.fact_order_line(lines), batch)
+    wh.write_batch("fact_aggregate", star.fact_aggregate(fact), batch)
+    return star.Star(status=status, drops=loaded, lines=lines)
 
 
 def process_runs(
@@ -206,72 +238,48 @@ def process_runs(
     """
     spark = wh.spark
     wh.create_tables()
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    batch_id = uuid.uuid4().hex
+    batch = Batch(run_ts) if run_ts else Batch()
     todo = runs.join(wh.read("runs").select("drop_id"), "drop_id", "left_anti").select("drop_id", "arrival_seq")
     shared_dir(spark)
     todo = todo.checkpoint(eager=True)
 
     # 1. The batch's lines, written once and read back.
-    lines_path = wh.path(f"batch_lines/batch_id={batch_id}")
+    lines_path = wh.path(f"batch_lines/batch_id={batch.batch_id}")
     run_lines(todo, raw, csv_lines, aliases).write.mode("overwrite").parquet(lines_path)
     lines = spark.read.schema(STAGED_LINE).parquet(lines_path)
     # Lines that break a line rule, and CSV lines that could not be typed, go to their own tables.
-    stamp = F.lit(batch_id).alias("batch_id")
-    audits.invalid_lines_quarantine(lines).select("*", stamp).write.mode("append").parquet(wh.path("line_quarantine"))
-    csv_quarantine(text_only_lines(todo, raw, csv_lines), aliases).select("*", stamp).write.mode("append").parquet(
-        wh.path("csv_quarantine")
-    )
+    wh.write_batch("line_quarantine", audits.invalid_lines_quarantine(lines), batch)
+    wh.write_batch("csv_quarantine", csv_quarantine(text_only_lines(todo, raw, csv_lines), aliases), batch)
 
-    # 2. Star, metrics, rankings and report of every loaded run.  The loaded
-    # runs' lines are written once more, so every output below scans that
-    # table instead of repeating the load check and the de-duplication.
-    status = star.star_schema_load(lines, drops=todo).checkpoint(eager=True)
-    loaded = status.where(F.col("status") == "loaded").select("drop_id")
-    loaded_path = wh.path(f"batch_loaded_lines/batch_id={batch_id}")
-    lines.join(loaded, "drop_id", "left_semi").write.mode("overwrite").parquet(loaded_path)
-    s = star.Star(status=status, drops=loaded, lines=spark.read.schema(STAGED_LINE).parquet(loaded_path))
+    # 2. Star, metrics, rankings and report of every loaded run, each from the tables written before it.
+    s = load_star(wh, lines, batch, drops=todo)
     counts = metrics.line_counts(s.fact)
-    qc = metrics.qc_summary(s, counts)
-    kpi = metrics.insights_summary(s, counts)
-    detail = rankings.insights_detail(s)
-    outputs = {
-        "dim_customers": s.customers,
-        "dim_products": s.products,
-        "dim_targets_orders": s.targets,
-        "fact_order_line": s.fact,
-        "fact_aggregate": s.orders,
-        "qc_summary": qc,
-        "insights_summary": kpi,
-        "insights_detail": detail,
-    }
-    _write_results(wh, outputs, run_ts, batch_id)
-    # The report is built from the three result tables just written.
-    written = {n: wh.read(n).where(F.col("batch_id") == batch_id) for n in ["qc_summary", "insights_summary", "insights_detail"]}
-    rep = report.consolidated_report(written["qc_summary"], written["insights_summary"], written["insights_detail"])
-    _write_results(wh, {"consolidated_report": rep}, run_ts, batch_id)
-    rep = wh.read("consolidated_report").where(F.col("batch_id") == batch_id).drop("batch_id")
+    qc = wh.write_batch("qc_summary", metrics.qc_summary(s, counts), batch)
+    kpi = wh.write_batch("insights_summary", metrics.insights_summary(s, counts), batch)
+    detail = wh.write_batch("insights_detail", rankings.insights_detail(s), batch)
+    rep = wh.write_batch("consolidated_report", report.consolidated_report(qc, kpi, detail), batch)
     text = report.report_text(rep)
-    reports = text.join(report.report_prompt(text), "drop_id")
-    _write_results(wh, {"reports": reports}, run_ts, batch_id)
+    reports = wh.write_batch("reports", text.join(report.report_prompt(text), "drop_id"), batch)
     # 3. Staging holds the lines of the latest run; a pass without new runs leaves it alone.
     last = todo.orderBy(F.col("arrival_seq").desc()).limit(1).select("drop_id")
     if not last.isEmpty():
-        lines.join(last, "drop_id", "left_semi").write.mode("overwrite").parquet(wh.path("staging"))
+        wh.replace_staging(lines.join(last, "drop_id", "left_semi"))
 
     # 4. Commit: record the runs.
-    recorded = todo.join(status, "drop_id").select(
+    recorded = todo.join(s.status, "drop_id").select(
         "drop_id", "arrival_seq",
         F.when(F.col("status") == "loaded", F.lit("published")).otherwise(F.lit("failed")).alias("status"),
         "reason",
+        F.lit(batch.run_ts).cast("timestamp").alias("run_ts"),
+        F.lit(batch.batch_id).alias("batch_id"),
     )
-    _stamp(recorded, run_ts, batch_id).select(*RUNS.fieldNames()).write.mode("append").parquet(wh.path("runs"))
+    recorded.write.mode("append").parquet(wh.path("runs"))
 
     n_lines = rep.groupBy("drop_id").agg(F.count(F.lit(1)).cast("int").alias("n_report_lines"))
     return (
-        wh.read("runs").where(F.col("batch_id") == batch_id)
+        wh.read("runs").where(F.col("batch_id") == batch.batch_id)
         .join(n_lines, "drop_id", "left")
-        .join(wh.read("reports").where(F.col("batch_id") == batch_id).select("drop_id", "data_text"), "drop_id", "left")
+        .join(reports.select("drop_id", "data_text"), "drop_id", "left")
         .select("drop_id", "arrival_seq", "status", "n_report_lines", "data_text")
     )
 

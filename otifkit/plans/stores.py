@@ -4,7 +4,9 @@ Parquet files cannot be updated in place, so each store is a *versioned*
 table: a merge reads the newest version, writes the merged rows as the next
 version, and readers take the newest complete version.  A ledger of applied
 drops makes every merge idempotent: drops already applied are skipped, so
-applying the same drops again changes nothing.
+applying the same drops again changes nothing.  Drops are recorded under the
+version that will hold them before it is written, and count once the table has
+reached it: a merge that stops half-way is simply done again.
 
 Merges touch only the keys the new drops contain.  Where order matters (as-of
 order for histories) a drop that arrives late, i.e. older than drops already
@@ -24,7 +26,7 @@ from otifkit.operators import history
 from otifkit.operators.star import Star
 from otifkit.session import shared_dir
 
-LEDGER = T.StructType([T.StructField("drop_id", T.LongType())])
+LEDGER = T.StructType([T.StructField("drop_id", T.LongType()), T.StructField("version", T.LongType())])
 
 
 @dataclass
@@ -58,21 +60,25 @@ class VersionedTable:
 
 
 class Ledger:
-    """Append-only list of applied drop ids."""
+    """The drops each version of a table added, under ``<path>/version=<n>``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(path)
+    def __init__(self, table: VersionedTable, path: str):
+        self.table, self.path = table, path
+        table.spark.createDataFrame([], LEDGER).write.mode("ignore").partitionBy("version").parquet(path)
 
     def applied(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER).parquet(self.path)
+        """Drops recorded for versions that the table has reached."""
+        recorded = self.table.spark.read.schema(LEDGER).parquet(self.path)
+        return recorded.where(F.col("version") <= self.table.version()).select("drop_id")
 
     def new_drops(self, drops: DataFrame) -> DataFrame:
-        shared_dir(self.spark)
+        shared_dir(self.table.spark)
         return drops.select("drop_id").distinct().join(self.applied(), "drop_id", "left_anti").checkpoint(eager=True)
 
-    def record(self, drops: DataFrame) -> None:
-        drops.select("drop_id").write.mode("append").parquet(self.path)
+    def commit(self, drops: DataFrame, rows: DataFrame) -> None:
+        """Record ``drops`` for the table's next version, then write ``rows`` as that version."""
+        drops.select("drop_id").write.mode("overwrite").parquet(f"{self.path}/version={self.table.version() + 1}")
+        self.table.commit(rows)
 
 
 def _restrict(star: Star, drops: DataFrame) -> Star:
@@ -100,12 +106,11 @@ CUSTOMER_STORE = T.StructType([
 def apply_customer_drops(spark: SparkSession, root: str, star: Star, inbox: DataFrame) -> DataFrame:
     """Upsert the loaded drops not yet applied into the stored customer table; returns the table."""
     table = VersionedTable(spark, f"{root}/customers", CUSTOMER_STORE)
-    ledger = Ledger(spark, f"{root}/customers_applied")
+    ledger = Ledger(table, f"{root}/customers_applied")
     fresh = ledger.new_drops(star.drops)
     if fresh.limit(1).count():
         updates = history.customer_store_rows(_restrict(star, fresh), inbox)
-        table.commit(history.merge_customer_store(table.latest(), updates))
-        ledger.record(fresh)
+        ledger.commit(fresh, history.merge_customer_store(table.latest(), updates))
     return table.latest().select(
         "customer_id", "customer_name", "state", "currency", "last_drop_id", "first_drop_id", "n_drops"
     )
@@ -144,11 +149,12 @@ def apply_customer_history(spark: SparkSession, root: str, star: Star, inbox: Da
     """
     rows = VersionedTable(spark, f"{root}/customer_rows", CUSTOMER_ROWS)
     hist = VersionedTable(spark, f"{root}/customer_history", SCD2)
-    ledger = Ledger(spark, f"{root}/customer_history_applied")
+    ledger = Ledger(hist, f"{root}/customer_history_applied")
     fresh = ledger.new_drops(star.drops)
     if fresh.limit(1).count():
         new_rows = _restrict(star, fresh).customers.join(inbox.select("drop_id", "sent_at"), "drop_id", "left")
-        all_rows = rows.latest().unionByName(new_rows.select(*CUSTOMER_ROWS.fieldNames()))
+        # An earlier merge of these drops may have stopped after it stored their rows.
+        all_rows = rows.latest().join(fresh, "drop_id", "left_anti").unionByName(new_rows.select(*CUSTOMER_ROWS.fieldNames()))
         rows.commit(all_rows)
         touched = new_rows.select("customer_id").distinct()
         stored = rows.latest()
@@ -158,8 +164,7 @@ def apply_customer_history(spark: SparkSession, root: str, star: Star, inbox: Da
             F.col("sent_at").alias("valid_from"), "valid_to", F.col("drop_id").alias("first_drop_id"),
         )
         kept = hist.latest().join(touched, "customer_id", "left_anti")
-        hist.commit(kept.unionByName(rebuilt))
-        ledger.record(fresh)
+        ledger.commit(fresh, kept.unionByName(rebuilt))
     return hist.latest()
 
 
@@ -183,7 +188,7 @@ LINE_STATE = T.StructType([
 def apply_line_state(spark: SparkSession, root: str, star: Star, inbox: DataFrame) -> DataFrame:
     """Merge new drops into the stored line-state table by line identity; the latest as-of report wins."""
     table = VersionedTable(spark, f"{root}/line_state", LINE_STATE)
-    ledger = Ledger(spark, f"{root}/line_state_applied")
+    ledger = Ledger(table, f"{root}/line_state_applied")
     fresh = ledger.new_drops(star.drops)
     if fresh.limit(1).count():
         updates = history.order_line_latest_state(_restrict(star, fresh), inbox, keep_order_key=True)
@@ -193,6 +198,5 @@ def apply_line_state(spark: SparkSession, root: str, star: Star, inbox: DataFram
             F.max_by(state, F.col("as_of")).alias("s"), F.max("as_of").alias("as_of"),
             F.sum("n_drops").cast("long").alias("n_drops"),
         ).select("order_id", "product_id", "occurrence", "s.*", "n_drops", "as_of")
-        table.commit(merged)
-        ledger.record(fresh)
+        ledger.commit(fresh, merged)
     return table.latest().drop("as_of")

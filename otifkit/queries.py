@@ -23,6 +23,11 @@ def loaded_star(spark: SparkSession, folder: str) -> star.Star:
     return star.build_star(tables.order_lines_raw(spark, folder))
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write a job's result to its table in a new warehouse and read it back."""
+    return runs.Warehouse(spark, new_work_dir(spark, table)).write_batch(table, rows, runs.Batch()).select(*rows.columns)
+
+
 # --- star schema -----------------------------------------------------------
 
 
@@ -43,7 +48,9 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
-    return star.star_schema_load(tables.order_lines_raw(spark, folder))
+    """Write the five star tables of every drop that loads; returns each drop's outcome and table sizes."""
+    wh = runs.Warehouse(spark, new_work_dir(spark, "star_schema_load"))
+    return runs.load_star(wh, tables.order_lines_raw(spark, folder), runs.Batch(), copies=True).status
 
 
 def fact_order_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +69,11 @@ def ingest_row_cap(spark: SparkSession, folder: str, n: int | None = None) -> Da
 
 
 def qc_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.qc_summary(loaded_star(spark, folder))
+    return _stored(spark, "qc_summary", metrics.qc_summary(loaded_star(spark, folder)))
 
 
 def insights_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.insights_summary(loaded_star(spark, folder))
+    return _stored(spark, "insights_summary", metrics.insights_summary(loaded_star(spark, folder)))
 
 
 def order_level_otif_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +120,7 @@ def customer_otif_gap_vs_target(spark: SparkSession, folder: str, k: int = 10) -
 
 
 def insights_detail(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return rankings.insights_detail(loaded_star(spark, folder), k)
+    return _stored(spark, "insights_detail", rankings.insights_detail(loaded_star(spark, folder), k))
 
 
 def worst_products_by_category(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -218,7 +225,7 @@ def date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.invalid_lines_quarantine(_staged(spark, folder))
+    return _stored(spark, "line_quarantine", audits.invalid_lines_quarantine(_staged(spark, folder)))
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +283,11 @@ def drop_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_text.csv_drop_ingest(tables.csv_lines(spark, folder), tables.header_aliases(spark, folder))
+    """Store the valid lines as staged lines and the others, with a reason, in the quarantine table."""
+    wh = runs.Warehouse(spark, new_work_dir(spark, "csv_drop_ingest"))
+    lines, aliases = tables.csv_lines(spark, folder), tables.header_aliases(spark, folder)
+    wh.write_batch("csv_quarantine", csv_text.csv_quarantine(lines, aliases), runs.Batch())
+    return wh.replace_staging(csv_text.csv_drop_ingest(lines, aliases))
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +322,9 @@ def inbox_trigger_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_replace(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.staging_replace(tables.inbox_drops(spark, folder), tables.order_lines_raw(spark, folder))
+    """Overwrite the staging table with the last run's lines."""
+    wh = runs.Warehouse(spark, new_work_dir(spark, "staging_replace"))
+    return wh.replace_staging(runs.staging_replace(tables.inbox_drops(spark, folder), tables.order_lines_raw(spark, folder)))
 
 
 def otif_report_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from otifkit import queries
+from otifkit.operators import metrics, rankings
+from otifkit.sources import csv_text, tables
 from tests.conftest import data_dir
 
 
@@ -17,12 +19,24 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def _unwritten(spark, name: str):
+    """A job's frame; for jobs that write a table, what they write."""
+    folder = data_dir("sf0.001")
+    if name in ("qc_summary", "insights_summary"):
+        return getattr(metrics, name)(queries.loaded_star(spark, folder))
+    if name == "insights_detail":
+        return rankings.insights_detail(queries.loaded_star(spark, folder))
+    if name == "csv_drop_ingest":
+        return csv_text.csv_drop_ingest(tables.csv_lines(spark, folder), tables.header_aliases(spark, folder))
+    return getattr(queries, name)(spark, folder)
+
+
 @pytest.mark.parametrize("name", [
     "qc_summary", "insights_summary", "insights_detail", "report_text", "otif_vs_target", "weekly_otif_trend",
     "blank_vs_null_audit", "csv_drop_ingest", "drop_change_summary", "approx_distinct_customers",
 ])
 def test_no_python_evaluation(spark, name):
-    plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+    plan = _plan(_unwritten(spark, name))
     for node in ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"]:
         assert node not in plan, (name, node)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ def test_publish_is_once_and_failed_runs_stay_invisible(spark):
     assert not set(failed) & {r["drop_id"] for r in visible}
     expected = audits.invalid_lines_quarantine(runs.run_lines(runs.matching_runs(inbox), raw, csv, aliases))
     assert wh.read("line_quarantine").count() == expected.count() > 0
+    plan = wh.read_published("qc_summary")._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id", plan)
     current = wh.read_published("qc_summary").select("drop_id").distinct().collect()
     cur_run = [r["drop_id"] for r in wh.runs().collect() if r["is_current"]]
     assert [r["drop_id"] for r in current] == cur_run

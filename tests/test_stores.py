@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from otifkit import queries
@@ -55,3 +56,27 @@ def test_scd2_closes_each_replaced_version(spark):
         ~F.col("a.valid_to").eqNullSafe(F.col("b.valid_from")))
     assert bad.count() == 0
     assert hist.groupBy("customer_id").agg(F.count_if(F.col("valid_to").isNull()).alias("n")).where("n != 1").count() == 0
+
+
+def test_merge_that_stops_before_the_table_is_written_counts_drops_once(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    star, inbox = queries.loaded_star(spark, folder), tables.inbox_drops(spark, folder)
+    root = tempfile.mkdtemp(prefix="otifkit-store-")
+    jobs = [stores.apply_customer_drops, stores.apply_line_state, stores.apply_customer_history]
+    commit = stores.VersionedTable.commit
+
+    def stops(table, rows):
+        if table.path.endswith("customer_rows"):
+            return commit(table, rows)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(stores.VersionedTable, "commit", stops)
+    for job in jobs:
+        with pytest.raises(OSError):
+            job(spark, root, star, inbox)
+    monkeypatch.undo()
+    whole = [history.customer_dim_merge, history.order_line_latest_state, history.customer_scd2_history]
+    for job, at_once in zip(jobs, whole):
+        want = _rows(at_once(star, inbox))
+        assert _rows(job(spark, root, star, inbox)) == want
+        assert _rows(job(spark, root, star, inbox)) == want
