@@ -173,10 +173,9 @@ def star_schema_load(raw: DataFrame, drops: DataFrame | None = None) -> DataFram
         .groupBy("drop_id")
         .agg(F.count(F.lit(1)).alias("n_targets"))
     )
-    base = drops.select("drop_id") if drops is not None else lines.select("drop_id")
+    base = lines if drops is None else drops.select("drop_id").join(lines, "drop_id", "left")
     joined = (
-        base.join(lines, "drop_id", "left")
-        .join(customers, "drop_id", "left")
+        base.join(customers, "drop_id", "left")
         .join(products, "drop_id", "left")
         .join(targets, "drop_id", "left")
     )

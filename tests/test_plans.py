@@ -53,3 +53,9 @@ def test_scans_read_only_needed_columns(spark):
 def test_row_cap_filter_reaches_the_scan(spark):
     plan = _plan(queries.ingest_row_cap(spark, data_dir("sf0.001"), n=5))
     assert "PushedFilters" in plan and "row_no" in plan.split("PushedFilters")[1][:200]
+
+
+def test_load_check_and_figures_take_four_scans(spark):
+    """One scan each for dates, customer keys, product keys and the figures themselves."""
+    plan = _plan(queries.otif_by_customer(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") <= 4
