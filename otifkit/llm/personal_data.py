@@ -3,7 +3,8 @@
 E-mail addresses, phone, card, account and social security numbers, IP
 addresses, access tokens and titled names are replaced by invented ones of the
 same kind.  A surrogate keeps the format: digits stay digits, letters keep their
-case and script, punctuation stays; a name keeps the gender of its title.  It
+case and script, punctuation stays; a name keeps the gender of its title, and
+grows by a letter each time it is drawn again, so short names don't run out.  It
 depends on a secret key and on the entity without case, spaces and dashes, so
 all mentions of one entity get the same surrogate in every document.
 
@@ -82,7 +83,9 @@ def surrogate(entity: Column, attempt: Column, key: str = KEY) -> Column:
     before = lambda tail: F.substring(entity, F.lit(1), F.length(entity) - F.length(tail))
     ending = F.when(title.rlike(r"^(?:" + "|".join(FEMALE) + r")\b"), F.lit("a")).otherwise(F.lit("o"))
     ending = F.when(entity.rlike(r"\p{IsCyrillic}"), F.translate(ending, "ao", "ао")).when(entity.rlike(r"\p{IsGreek}"), F.translate(ending, "ao", "αο")).otherwise(ending)
-    name = F.concat(title, letters(F.regexp_replace(after(title), r"\p{Ll}(?= |$)", ""), 3), ending)
+    own_letter = lambda i: F.when(entity.rlike(r"\p{IsCyrillic}"), pick(i, CYRILLIC)).when(entity.rlike(r"\p{IsGreek}"), pick(i, GREEK)).otherwise(pick(i, LATIN))
+    added = F.when(attempt > 0, F.concat_ws("", F.transform(F.sequence(F.lit(1), attempt), lambda i: own_letter(i + 15)))).otherwise(F.lit(""))
+    name = F.concat(title, letters(F.regexp_replace(after(title), r"\p{Ll}(?= |$)", ""), 3), added, ending)
     return (
         F.when(title != "", name).when(is_ip, octets)
         .when(entity.contains("@"), F.concat(letters(before(domain_end)), domain_end))

@@ -186,6 +186,14 @@ def test_surrogates_are_stable_and_distinct(spark):
     assert "bob@" not in found[2].text and re.search(r"Mrs\. [A-Z][a-z]+a,", found[2].text)
 
 
+def test_short_names_do_not_run_out(spark):
+    """Forty two-letter names made up for the test, more than the alphabet has letters."""
+    names = [f"Mr. {a}{b}" for a in "ABCDEFGH" for b in "aeiou"]
+    found = personal_data.replace_personal_data(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")).collect()
+    new = {r.text for r in found}
+    assert len(new) == 40 and not new & set(names) and all(re.fullmatch(r"Mr\. [A-Z][a-z]*o", t) for t in new)
+
+
 def test_licenses(spark):
     texts = ["x MIT-License, then\nthis work is licensed under the GNU General Public License version 3", None, "", "Licensed under CC BY-NC 4.0."]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
