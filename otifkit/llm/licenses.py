@@ -1,7 +1,10 @@
 """Find license statements by an exact set-similarity join with templates.
 
-A text block (a line) carries a template's license when it holds at least
-``CONTAINMENT`` of the template's distinct words.  Words are ordered from rare
+A text block carries a template's license when it holds at least ``CONTAINMENT``
+of the template's distinct words.  Blocks are the lines of a text and, since
+statements are often wrapped, overlapping runs of its words that any statement as
+long as the longest template fits into.  Only texts that hold enough words of a
+template in all are cut into blocks.  Words are ordered from rare
 to frequent over the whole corpus.  A block that holds enough of an n-word
 template must hold one of the template's n - needed + 1 rarest words, so only
 those are joined (prefix filter).  Blocks with fewer words than needed are
@@ -18,6 +21,8 @@ their result; a null doc_id is an id like any other.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,16 +98,23 @@ def template_prefixes(spark: SparkSession, ordered: list[str], templates=TEMPLAT
 
 
 def license_blocks(docs: DataFrame, templates=TEMPLATES, threshold: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, block, label, containment) for every line that holds enough of a template's words.
+    """(doc_id, block, label, containment) for every block that holds enough of a template's words.
 
+    Blocks are numbered from the first line to the last, then from the first run of words to the last.
     The word list and the prefixes are as long as the templates, so they are safe to broadcast.
     """
     ordered = words_by_rarity(docs, templates)
     prefixes = template_prefixes(docs.sparkSession, ordered, templates, threshold)
-    fewest = min(math.ceil(threshold * len(set(statement.split()))) for _, statement in templates)
-    blocks = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("block", "line"))
-    shared = F.array_intersect(F.array(*[F.lit(w) for w in ordered]), F.split(spaced_words(F.col("line")), " "))
-    held = blocks.select("doc_id", "block", shared.alias("held")).where(F.size("held") >= fewest)
+    needs = [(sorted(set(statement.split())), math.ceil(threshold * len(set(statement.split())))) for _, statement in templates]
+    fewest, longest = min(needed for _, needed in needs), max(len(statement.split()) for _, statement in templates)
+    literals = lambda words: F.array(*[F.lit(w) for w in words])
+    words = docs.select("doc_id", "text", F.split(F.trim(spaced_words(F.col("text"))), " ").alias("all"))
+    some = words.withColumn("held", F.array_intersect(literals(ordered), F.col("all")))
+    some = some.where(reduce(or_, [F.size(F.array_intersect("held", literals(own))) >= needed for own, needed in needs]))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.split(spaced_words(line), " "))
+    runs = F.transform(F.sequence(F.lit(1), F.size("all"), F.lit(longest)), lambda start: F.slice("all", start, 2 * longest))
+    blocks = some.select("doc_id", F.posexplode(F.concat(lines, runs)).alias("block", "own"))
+    held = blocks.select("doc_id", "block", F.array_intersect(literals(ordered), F.col("own")).alias("held")).where(F.size("held") >= fewest)
     entries = held.select("*", F.posexplode("held").alias("at", "word")).join(F.broadcast(prefixes), "word")
     long_enough = F.size("held") >= F.col("needed")
     still_possible = F.least(F.size("held") - F.col("at"), F.size("words") - F.col("place")) >= F.col("needed") - F.least("at", "place")

@@ -202,6 +202,17 @@ def test_licenses(spark):
     assert {(r.doc_id, r.label) for r in licenses.license_blocks(table).collect()} == {(0, "gpl"), (3, "cc-by-nc")}
 
 
+def test_wrapped_licenses(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met",
+        "# This Source Code Form is subject to the terms\n# of the Mozilla Public\n# License, v. 2.0.",
+    ]
+    filler = " ".join(WORDS[:45])
+    table = spark.createDataFrame([(i, f"{filler}\n{t}\n{filler}") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.label) for r in licenses.license_blocks(table).collect()} == {(0, "mit"), (1, "bsd"), (2, "mpl")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
