@@ -7,11 +7,15 @@ hash in a table of fixed size.  Improved consistent weighted sampling draws one
 with a probability equal to their weighted Jaccard similarity.  ``ROWS`` draws
 make a band; documents that agree in one of ``BANDS`` bands are candidates.
 
-Equal texts are one candidate.  Inside a bucket every member is compared with
-the smallest one, so a bucket of n members costs n comparisons, not n squared.
-Members that aren't similar to it are compared again in smaller buckets, made of
-all pairs of bands.  A candidate pair is a link if the exact weighted Jaccard
-similarity reaches ``SIMILARITY``; classes are the connected components.
+Equal texts are one candidate.  A candidate pair is a link if the exact weighted
+Jaccard similarity reaches ``SIMILARITY``; classes are the connected components.
+Buckets are settled in rounds: a few leads meet all members that aren't in their
+class yet, then they leave the bucket.  Members with the most new links lead
+next, so the original of many copies soon gathers them, wherever its id stands.
+After ``LEAD_ROUNDS`` rounds, all members of a bucket that are still in different
+classes are compared, in blocks; so no candidate pair that could join two classes
+is left out.  That last step grows with the members that are similar to no lead,
+times the size of their bucket.
 
 Words are runs of characters other than space and the controls from tab to
 carriage return, with A-Z read as a-z.  Defined results: texts without words and
@@ -39,6 +43,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
 FREQUENCY_BITS = 18
+#: Rounds with 1, 2, 4 leads in a bucket, and the members in a block of those compared after them.
+LEAD_ROUNDS, BLOCK = 3, 512
 _ID_BITS = 32
 
 
@@ -169,8 +175,83 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, weights: Broadcast, least:
     return pairs.join(sets, "doc_id").join(leads, "lead").mapInArrow(compare, "lead long, doc_id long, similarity double")
 
 
-def near_duplicate_links(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Links (lead, doc_id, similarity) between different texts, and (doc_id, first_copy) for all documents."""
+def open_buckets(members: DataFrame) -> DataFrame:
+    """The members (key, doc_id, label, links) of buckets that hold more than one label."""
+    several = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return members.join(several, "key", "left_semi")
+
+
+def links_between_labels(buckets: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
+    """Links (lead, doc_id) among all members of a bucket that have different labels.
+
+    Members are dealt to blocks, and every two blocks of a bucket meet in a group of their own.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, label = table["doc_id"].to_numpy(), table["label"].to_numpy()
+        sizes = np.array([len(x) for x in table["shingles"]])
+        shingles = np.concatenate([x.values.to_numpy() for x in table["shingles"]]).view(np.uint32)
+        counts = np.concatenate([x.values.to_numpy() for x in table["counts"]])
+        weight = weights.value[shingles >> (_ID_BITS - FREQUENCY_BITS)].astype(np.float64)
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        names, place = np.unique(shingles, return_inverse=True)
+        total, own = np.add.reduceat(counts * weight, begins), np.zeros(len(names), dtype=counts.dtype)
+        found, members = [], np.unique(label, return_counts=True)
+        for i in np.flatnonzero(label != members[0][members[1].argmax()]):
+            mine = slice(begins[i], ends[i])
+            own[place[mine]] = counts[mine]
+            shared = np.add.reduceat(np.minimum(own[place], counts) * weight, begins)
+            own[place[mine]] = 0
+            similar = shared >= (least - 1e-9) * (total + total[i] - shared)
+            found += [(ids[i], ids[j]) for j in np.flatnonzero(similar & (label != label[i]))]
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"lead": pairs[:, 0], "doc_id": pairs[:, 1]})
+
+    blocks = buckets.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    dealt = buckets.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    met = dealt.select("key", "doc_id", "label", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = met.where("blocks = 1 or own <> other").select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "label")
+    return met.join(sets, "doc_id").groupBy("key", "a", "b").applyInArrow(compare, "lead long, doc_id long").distinct()
+
+
+def joined_labels(buckets: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
+    """(doc_id, label) for every document with a link: the smallest id that links lead to.
+
+    ``buckets`` has a row (key, doc_id, label, links) for each member, as yet with its own id as label.
+    """
+    spark = buckets.sparkSession
+    labels = spark.createDataFrame([], "doc_id long, label long")
+    met = spark.createDataFrame([], "lead long, doc_id long")
+
+    def with_links(links: DataFrame) -> DataFrame:
+        edges = labels.union(links.select("doc_id", "lead")).union(links.select("lead", "lead")).toDF("customer_id", "key").distinct()
+        return connected_ids(edges).select(F.col("customer_id").alias("doc_id"), "label")
+
+    for number in range(LEAD_ROUNDS):
+        block = F.pmod(F.xxhash64("doc_id", F.lit(number)), F.lit(1 << number))
+        best = F.max(F.struct("links", (-F.col("doc_id")).alias("low"), F.col("label").alias("lead_label"))).alias("best")
+        leads = buckets.groupBy("key", block.alias("block")).agg(best).select("key", (-F.col("best.low")).alias("lead"), "best.lead_label").checkpoint()
+        meeting = buckets.join(leads, "key").where("label <> lead_label")
+        pairs = meeting.select(F.least("lead", "doc_id").alias("lead"), F.greatest("lead", "doc_id").alias("doc_id")).distinct()
+        pairs = pairs.join(met, ["lead", "doc_id"], "left_anti").checkpoint()
+        met = met.union(pairs)
+        links = similar_pairs(pairs, sets, weights, least).select("lead", "doc_id").checkpoint()
+        if not links.isEmpty():
+            labels = with_links(links)
+        new = links.select("doc_id").union(links.select("lead")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
+        rest = buckets.join(leads.select("key", F.col("lead").alias("doc_id")), ["key", "doc_id"], "left_anti").select("key", "doc_id")
+        rest = rest.join(labels.join(new, "doc_id", "left"), "doc_id", "left")
+        buckets = open_buckets(rest.select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))).checkpoint()
+        if buckets.isEmpty():
+            return labels
+    links = links_between_labels(buckets, sets, weights, least).checkpoint()
+    return labels if links.isEmpty() else with_links(links)
+
+
+def near_duplicate_labels(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, label) for texts with a link to a different one, and (doc_id, first_copy) for all documents."""
     shared_dir(docs.sparkSession)
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     weights = shingle_weights(known)
@@ -178,22 +259,10 @@ def near_duplicate_links(docs: DataFrame, least: float = SIMILARITY) -> tuple[Da
     members = known.select("doc_id", F.sha2("text", 256).alias("copy")).join(copies, "copy").select("doc_id", "first_copy").distinct().checkpoint()
     single = members.where(F.col("doc_id") == F.col("first_copy")).select("doc_id")
     bands = band_keys(known, weights).join(single, "doc_id", "left_semi").checkpoint()
-
-    def against_first(buckets: DataFrame) -> DataFrame:
-        led = buckets.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last").drop("last")
-        return buckets.join(led, "key").where(F.col("lead") < F.col("doc_id"))
-
-    rows = bands.select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
-    first = against_first(rows.select("doc_id", "band", "key")).checkpoint()
-    pairs = first.select("lead", "doc_id").distinct()
-    involved = pairs.select("doc_id").union(pairs.select("lead")).distinct()
-    sets = shingle_sets(known.join(involved, "doc_id", "left_semi")).checkpoint()
-    links = similar_pairs(pairs, sets, weights, least).checkpoint()
-    open_keys = first.join(links, ["lead", "doc_id"], "left_anti").select("key").distinct()
-    again = rows.join(open_keys, "key", "left_semi").select("doc_id", "key", "band", F.posexplode("bands").alias("other", "other_key"))
-    finer = again.where("band <> other").select("doc_id", F.xxhash64("key", "other_key").alias("key"))
-    more = against_first(finer).select("lead", "doc_id").distinct().join(pairs, ["lead", "doc_id"], "left_anti")
-    return links.unionByName(similar_pairs(more, sets, weights, least)), members
+    rows = bands.select(F.explode("bands").alias("key"), "doc_id", F.col("doc_id").alias("label"), F.lit(0).cast("long").alias("links"))
+    buckets = open_buckets(rows).checkpoint()
+    sets = shingle_sets(known.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
+    return joined_labels(buckets, sets, weights, least), members
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -201,11 +270,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
 
     A row for each row of ``docs``; without an id, class_id is null.
     """
-    links, members = near_duplicate_links(docs, least)
-    edges = links.select(F.col("doc_id").alias("customer_id"), F.col("lead").alias("key"))
-    edges = edges.union(links.select("lead", "lead")).distinct()
-    labels = connected_ids(edges).select(F.col("customer_id").alias("first_copy"), "label")
-    classed = members.join(labels, "first_copy", "left").select("doc_id", F.coalesce("label", "first_copy").alias("class_id"))
+    labels, members = near_duplicate_labels(docs, least)
+    classed = members.join(labels.withColumnRenamed("doc_id", "first_copy"), "first_copy", "left").select("doc_id", F.coalesce("label", "first_copy").alias("class_id"))
     sizes = classed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     found = classed.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", "class_id", F.coalesce("class_size", F.lit(1)).alias("class_size"))

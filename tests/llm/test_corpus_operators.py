@@ -162,6 +162,27 @@ def test_near_duplicates(spark):
     assert classes[1003] == 1002 and classes[None] is None
 
 
+def edited_copies(text, n, changes, first_id):
+    """Copies of a text made up for the test, each with its own words changed."""
+    out = []
+    for i in range(first_id, first_id + n):
+        own = list(text)
+        for place in random.sample(range(5, len(text) - 5, 6), changes):
+            own[place] = f"edit{i}"
+        out.append((i, " ".join(own)))
+    return out
+
+
+def test_copies_meet_an_original_with_a_middle_id(spark):
+    """Copies are similar to the original, not to each other."""
+    random.seed(13)
+    text = random.choices(WORDS, k=300)
+    made = [*edited_copies(text, 60, 5, 0), (60, " ".join(text)), *edited_copies(text, 60, 5, 61)]
+    others = [(1000 + i, " ".join(random.choices(WORDS, k=300))) for i in range(400)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(made + others, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found if r.doc_id < 1000} == {0} and all(r.class_id == r.doc_id for r in found if r.doc_id >= 1000)
+
+
 def test_benchmark_items_are_found(spark, docs):
     random.seed(2)
     item = random.choices(WORDS, k=40)
