@@ -1,8 +1,10 @@
 """Group near-duplicate documents by consistent weighted sampling.
 
 A document is the weighted set of its five-word shingles, with term frequency
-times inverse document frequency as weights.  Document frequencies are kept by
-hash in a table of fixed size.  Improved consistent weighted sampling draws one
+times a damped inverse document frequency as weights: copies raise the document
+frequency of what they share, so without damping a large group would be compared
+by its edits alone.  Document frequencies are kept by hash in a table of fixed
+size.  Improved consistent weighted sampling draws one
 (shingle, level) pair per hash function so that two documents draw the same pair
 with a probability equal to their weighted Jaccard similarity.  ``ROWS`` draws
 make a band; documents that agree in one of ``BANDS`` bands are candidates.
@@ -43,6 +45,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
 FREQUENCY_BITS = 18
+#: By how much the rarest shingle outweighs one without any rarity.
+RARITY = 1 / 3
 #: Rounds with 1, 2, 4 leads in a bucket, and the members in a block of those compared after them.
 LEAD_ROUNDS, BLOCK = 3, 512
 _ID_BITS = 32
@@ -65,7 +69,7 @@ def weighted_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def shingle_weights(docs: DataFrame) -> Broadcast:
-    """Inverse document frequency of shingles, by the first bits of their id."""
+    """Weights of shingles from 1 to 1 + ``RARITY`` by inverse document frequency, by the first bits of their id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64), 0
@@ -82,7 +86,8 @@ def shingle_weights(docs: DataFrame) -> Broadcast:
     held = np.zeros(1 << FREQUENCY_BITS)
     held[place[place >= 0]] = n[place >= 0]
     total = n[place < 0].sum()
-    return docs.sparkSession.sparkContext.broadcast(np.log1p((total + 1) / (held + 1)).astype(np.float32))
+    rarity = np.log1p((total + 1) / (held + 1)) / np.log1p(total + 1)
+    return docs.sparkSession.sparkContext.broadcast((1 + RARITY * rarity).astype(np.float32))
 
 
 class WeightedSampler:

@@ -183,6 +183,16 @@ def test_copies_meet_an_original_with_a_middle_id(spark):
     assert {r.class_id for r in found if r.doc_id < 1000} == {0} and all(r.class_id == r.doc_id for r in found if r.doc_id >= 1000)
 
 
+def test_edited_copies_are_found_in_a_large_group(spark):
+    """A third of all documents are copies with three changed words."""
+    random.seed(17)
+    text = random.choices(WORDS, k=300)
+    made = [(0, " ".join(text)), *edited_copies(text, 199, 3, 1)]
+    others = [(1000 + i, " ".join(random.choices(WORDS, k=300))) for i in range(400)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(made + others, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found if r.doc_id < 1000} == {0}
+
+
 def test_benchmark_items_are_found(spark, docs):
     random.seed(2)
     item = random.choices(WORDS, k=40)
