@@ -37,9 +37,12 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@(?:[\p{L}\p{N}\-]++\.)+\p{L}{2,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)|\d{3})[ .\-]?\d{3}[ .\-]\d{4}(?!\d)",
+    "international": r"(?<![\p{L}\d])\+\d(?:[ .\-/()]{0,2}\d){7,14}(?!\d)",
     "social": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
     "card": r"(?<![\d\p{L}])(?:\d[ \-]?){12,18}\d(?![\d\p{L}])",
+    # A trunk or exit prefix; not a date, nor digits behind a decimal point or a date's dash.
+    "national": r"(?<![\p{L}\d])(?<!\d[.,:/\-])(?!\d\d([./\-])\d\d\1(?:19|20)\d\d(?!\d))00?[1-9](?:[ .\-/()]{0,2}\d){7,13}(?!\d)",
     "secret": r"(?<![\p{L}\p{N}_\-])(?=[A-Za-z_\-]*+\d)(?=[\d_\-]*+[A-Za-z])[A-Za-z\d_\-]{24,}+(?![\p{L}\p{N}])",
     "person": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }

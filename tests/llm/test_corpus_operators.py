@@ -217,6 +217,17 @@ def test_surrogates_are_stable_and_distinct(spark):
     assert "bob@" not in found[2].text and re.search(r"Mrs\. [A-Z][a-z]+a,", found[2].text)
 
 
+def test_phone_numbers_of_several_countries(spark):
+    """Numbers made up for the test."""
+    numbers = ["+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 12345678", "+34 912 345 678", "06 12 34 56 78", "+14155550123", "(030) 1234567", "0044 20 7946 0958"]
+    kept = ["on 01.02.2023 14 30 55", "0.1234567891", "2023-01-02 1234", "1 000 000 000"]
+    texts = [f"Call {n}, please" for n in numbers] + kept
+    found = {r.doc_id: r for r in personal_data.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert [found[i].n_replaced for i in range(len(texts))] == [1] * len(numbers) + [0] * len(kept)
+    assert all(found[i].text != t and shape(found[i].text) == shape(t) for i, t in enumerate(texts[: len(numbers)]))
+
+
 def test_short_names_do_not_run_out(spark):
     """Forty two-letter names made up for the test, more than the alphabet has letters."""
     names = [f"Mr. {a}{b}" for a in "ABCDEFGH" for b in "aeiou"]
