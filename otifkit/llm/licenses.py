@@ -109,8 +109,9 @@ def license_blocks(docs: DataFrame, templates=TEMPLATES, threshold: float = CONT
     fewest, longest = min(needed for _, needed in needs), max(len(statement.split()) for _, statement in templates)
     literals = lambda words: F.array(*[F.lit(w) for w in words])
     words = docs.select("doc_id", "text", F.split(F.trim(spaced_words(F.col("text"))), " ").alias("all"))
-    some = words.withColumn("held", F.array_intersect(literals(ordered), F.col("all")))
-    some = some.where(reduce(or_, [F.size(F.array_intersect("held", literals(own))) >= needed for own, needed in needs]))
+    enough = lambda held: reduce(or_, [F.size(F.array_intersect(held, literals(own))) >= needed for own, needed in needs])
+    # An array of one makes Spark split a text once, not once for each template.
+    some = words.where(F.exists(F.array(F.array_intersect(literals(ordered), F.col("all"))), enough))
     lines = F.transform(F.split("text", "\n"), lambda line: F.split(spaced_words(line), " "))
     runs = F.transform(F.sequence(F.lit(1), F.size("all"), F.lit(longest)), lambda start: F.slice("all", start, 2 * longest))
     blocks = some.select("doc_id", F.posexplode(F.concat(lines, runs)).alias("block", "own"))
