@@ -6,6 +6,9 @@ places, so the same inputs always give the same digits.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def dec_percent(num: Column | str, den: Column | str) -> Column:
     return round6(F.try_divide(num.cast("decimal(38,6)") * F.lit(100), F.when(den != 0, den).cast("decimal(38,6)")))
 
 
+def rounded_ratio(tops: list[Column], bottoms: list[Column]) -> Column:
+    """A product of whole numbers over one of positive whole numbers, rounded to 6 places, halves away from zero.
+
+    Exact while the products have up to 38 digits; larger ones are divided as doubles.
+    """
+    wide = lambda factors: reduce(F.try_multiply, [c.cast("decimal(38,0)") for c in factors])
+    top, bottom = wide([*tops, F.lit(2_000_000)]), wide(bottoms)
+    millionths = F.call_function("div", F.try_add(F.abs(top), bottom), F.try_multiply(bottom, F.lit(2).cast("decimal(38,0)")))
+    exact = (F.signum(top).cast("int") * millionths).cast("decimal(19,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    near = reduce(mul, [c.cast("double") for c in tops]) / reduce(mul, [c.cast("double") for c in bottoms])
+    return F.coalesce(exact.cast(DEC_SQL), round6(near))
+
+
 def count_when(cond: Column) -> Column:
     """Rows where ``cond`` is true; null (not 0) over no rows, like SUM(CASE ...)."""
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")

@@ -9,13 +9,14 @@ the small result is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from otifkit.functions.dates import days_between, parse_dmy, utc_date, week_start
 from otifkit.functions.flags import is_true
 from otifkit.functions.numbers import count_when, dec, dec_percent, round6, safe_percent
 from otifkit.functions.text import blank_to_null
+from otifkit.operators.latest_lines import latest_lines
 from otifkit.operators.ordering import sequence_number
 from otifkit.operators.star import Star
 
@@ -110,6 +111,18 @@ def late_days_distribution(star: Star) -> DataFrame:
 BACKLOG_BUCKETS = ["not_due", "1-7", "8-30", "31-90", "over_90", "no_agreed_date"]
 
 
+def _age_bucket(age: Column) -> Column:
+    """The bucket of a number of days since the agreed date; null is a line without one."""
+    return (
+        F.when(age.isNull(), F.lit("no_agreed_date"))
+        .when(age <= 0, F.lit("not_due"))
+        .when(age <= 7, F.lit("1-7"))
+        .when(age <= 30, F.lit("8-30"))
+        .when(age <= 90, F.lit("31-90"))
+        .otherwise(F.lit("over_90"))
+    )
+
+
 def backlog_aging(star: Star, inbox: DataFrame) -> DataFrame:
     """Open lines per drop aged against their agreed date as of the drop's send date.
 
@@ -122,20 +135,44 @@ def backlog_aging(star: Star, inbox: DataFrame) -> DataFrame:
     )
     as_of = inbox.select("drop_id", utc_date("sent_at").alias("as_of"))
     age = days_between("as_of", "agreed_delivery_date")
-    bucket = (
-        F.when(F.col("agreed_delivery_date").isNull(), F.lit("no_agreed_date"))
-        .when(age <= 0, F.lit("not_due"))
-        .when(age <= 7, F.lit("1-7"))
-        .when(age <= 30, F.lit("8-30"))
-        .when(age <= 90, F.lit("31-90"))
-        .otherwise(F.lit("over_90"))
-    )
-    aged = per_date.join(as_of, "drop_id", "left").withColumn("bucket", bucket)
+    aged = per_date.join(as_of, "drop_id", "left").withColumn("bucket", _age_bucket(age))
     return aged.groupBy("drop_id", "bucket").agg(
         F.sum("n_lines").cast("long").alias("n_lines"), dec(F.sum("open_qty")).alias("open_qty")
     )
 
 
+def open_backlog_by_customer(star: Star, inbox: DataFrame) -> DataFrame:
+    """Open lines of each customer by age against their agreed date, as of the drop's send date."""
+    open_lines = star.lines.where(F.col("customer_id").isNotNull() & parse_dmy("actual_delivery_date").isNull())
+    per_date = open_lines.groupBy("drop_id", "customer_id", parse_dmy("agreed_delivery_date").alias("agreed")).agg(
+        F.any_value("customer_name").alias("customer_name"), F.count(F.lit(1)).alias("n_lines"), F.sum("order_qty").alias("open_qty")
+    )
+    aged = per_date.join(inbox.select("drop_id", utc_date("sent_at").alias("as_of")), "drop_id", "left")
+    return aged.groupBy("drop_id", "customer_id", _age_bucket(days_between("as_of", "agreed")).alias("bucket")).agg(
+        F.any_value("customer_name").alias("customer_name"), F.sum("n_lines").alias("n_lines"),
+        dec(F.sum("open_qty")).alias("open_qty"), F.min("agreed").alias("oldest_agreed_date"),
+    )
+
+
+def time_to_delivery_curve(star: Star, inbox: DataFrame) -> DataFrame:
+    """Per category, the share of lines still open each number of days after ordering (Kaplan-Meier).
+
+    An open line counts as at risk up to its last report, since it is known to have waited that long.
+    Lines are summed by category and day first; the windows run over one row for each day.
+    """
+    latest = latest_lines(star, inbox, ["category", "order_placement_date", "actual_delivery_date"])
+    actual = parse_dmy("actual_delivery_date")
+    day = days_between(F.coalesce(actual, utc_date("as_of.sent_at")), parse_dmy("order_placement_date"))
+    days = latest.where("category IS NOT NULL").groupBy("category", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(actual.isNotNull()).alias("n_delivered")
+    ).where("day >= 0")
+    later = Window.partitionBy("category").orderBy(F.col("day").desc())
+    at_risk = days.withColumn("n_at_risk", F.sum("n").over(later)).where("n_delivered > 0")
+    so_far = Window.partitionBy("category").orderBy("day")
+    still_open = F.product(1 - F.col("n_delivered") / F.col("n_at_risk")).over(so_far)
+    return at_risk.select("category", "day", "n_at_risk", "n_delivered", still_open.alias("share_open"))
+
+
 def quantity_fill_rate(star: Star) -> DataFrame:
     """Quantity-weighted fill rate of delivered lines per drop and customer.
 
@@ -182,15 +219,18 @@ def short_shipment_value(star: Star) -> DataFrame:
         & (F.col("delivery_qty") < F.col("order_qty"))
     )
     missing = F.col("order_qty") - F.col("delivery_qty")
+    whole = F.floor(missing).cast("decimal(18,0)")
     priced = F.col("product_id").isNotNull() & F.col("price_usd").isNotNull()
     per = f.groupBy("drop_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(missing).alias("short"),
-        F.sum(F.when(priced, missing.cast("decimal(19,6)") * F.col("price_usd").cast("decimal(18,6)"))).alias("value"),
+        # Whole units and the rest apart, so that products of the largest quantities and prices stay exact.
+        F.sum(F.when(priced, whole * F.col("price_usd"))).alias("whole_value"),
+        F.sum(F.when(priced, (missing - whole).cast("decimal(7,6)") * F.col("price_usd"))).alias("rest_value"),
         count_when(priced).alias("n_priced"),
     )
     return per.select(
-        "drop_id", "customer_id", "n_lines", dec("short").alias("short_qty"), round6("value").alias("short_value"),
+        "drop_id", "customer_id", "n_lines", dec("short").alias("short_qty"), dec(F.col("whole_value") + F.round("rest_value", 6)).alias("short_value"),
         "n_priced",
     )
 

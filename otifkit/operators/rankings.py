@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from otifkit.functions.flags import is_true
-from otifkit.functions.numbers import count_when, dec, safe_percent
+from otifkit.functions.numbers import count_when, dec, round6, safe_percent
 from otifkit.operators.ordering import top_k_per_group
 from otifkit.operators.star import Star
 
@@ -146,3 +146,30 @@ def worst_products_by_category(star: Star, k: int = 3) -> DataFrame:
     )
     ranked = top_k_per_group(p, ["drop_id", "category"], [F.col("otif_pct"), F.col("product_id"), F.col("n_lines")], k)
     return ranked.select("drop_id", "category", "rank", "product_id", "product_name", "otif_pct", "n_lines")
+
+
+def reliable_worst_rankings(star: Star, k: int = 10) -> DataFrame:
+    """Customers and products whose OTIF is reliably below the drop's average, worst first.
+
+    An entity's share of OTIF lines is drawn to the average, the more so the fewer lines it has
+    (empirical Bayes).  How far depends on how much the shares of a drop's entities differ beyond
+    what chance explains; where they don't, nobody ranks.
+    """
+    entity = lambda counts, kind, key: counts.select("drop_id", F.lit(kind).alias("kind"), F.col(key).alias("entity_id"), "n_lines", "n_otif")
+    all_entities = entity(customer_counts(star), "customer", "customer_id").union(entity(product_counts(star), "product", "product_id"))
+    n, share, average = F.col("n_lines").cast("double"), F.col("n_otif") / F.col("n_lines"), F.col("_k") / F.col("_n")
+    totals = all_entities.groupBy("drop_id", "kind").agg(
+        F.sum("n_otif").alias("_k"), F.sum("n_lines").alias("_n"), F.count(F.lit(1)).alias("_m"), F.sum(n * n).alias("_squares")
+    )
+    among = all_entities.join(totals, ["drop_id", "kind"])
+    apart = among.groupBy("drop_id", "kind").agg(F.sum(n * (share - average) * (share - average)).alias("_apart"))
+    others = F.col("_m") - 1
+    beyond_chance = F.try_divide(F.col("_apart"), average * (1 - average)) - others
+    spread = F.try_divide(beyond_chance, F.col("_n") - F.col("_squares") / F.col("_n") - others)
+    spread = F.least(F.greatest(F.coalesce(spread, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+    drawn = average + (share - average) * n * F.col("spread") / (1 + (n - 1) * F.col("spread"))
+    below = F.col("n_otif").cast("decimal(19,0)") * F.col("_n") < F.col("_k").cast("decimal(19,0)") * F.col("n_lines")
+    judged = among.join(apart, ["drop_id", "kind"]).withColumn("spread", spread).where(below & (F.col("spread") > 0))
+    judged = judged.withColumn("adjusted_pct", round6(100 * drawn))
+    ranked = top_k_per_group(judged, ["drop_id", "kind"], [F.col("adjusted_pct"), F.col("entity_id")], k)
+    return ranked.select("drop_id", "kind", "rank", "entity_id", "n_lines", safe_percent("n_otif", "n_lines").alias("otif_pct"), "adjusted_pct")

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from otifkit.operators import audits, metrics, rankings, report, star
 from otifkit.session import shared_dir
 from otifkit.schemas import (
+    CSV_LINES,
     DIM_CUSTOMERS,
     DIM_PRODUCTS,
     DIM_TARGETS,
@@ -204,6 +205,15 @@ def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: Da
     return staged.unionByName(from_text)
 
 
+def ingest_attachments(wh: Warehouse, lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Store attachment lines as text once; from there, valid ones go to staging and others to quarantine."""
+    path = wh.path("attachment_lines")
+    lines.write.mode("overwrite").parquet(path)
+    stored = wh.spark.read.schema(CSV_LINES).parquet(path)
+    wh.write_batch("csv_quarantine", csv_quarantine(stored, aliases), Batch())
+    return wh.replace_staging(csv_drop_ingest(stored, aliases))
+
+
 def load_star(
     wh: Warehouse, lines: DataFrame, batch: Batch, drops: DataFrame | None = None, copies: bool = False
 ) -> star.Star:

@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from otifkit.functions.dates import parse_dmy
+from otifkit.functions.flags import is_true
+from otifkit.functions.numbers import safe_percent
 from otifkit.operators import history
+from otifkit.operators.latest_lines import IDENTITY, latest_lines
 from otifkit.operators.star import Star
 from otifkit.session import shared_dir
 
@@ -200,3 +204,82 @@ def apply_line_state(spark: SparkSession, root: str, star: Star, inbox: DataFram
         ).select("order_id", "product_id", "occurrence", "s.*", "n_drops", "as_of")
         ledger.commit(fresh, merged)
     return table.latest().drop("as_of")
+
+
+# --- OTIF record to date ------------------------------------------------------------------
+
+
+class GrowingTable(VersionedTable):
+    """A table whose versions only add rows: version n is all rows written up to it."""
+
+    def upto(self, version: int) -> DataFrame:
+        return self._all().where(F.col("v") <= F.lit(version)).drop("v")
+
+    def latest(self) -> DataFrame:
+        return self.upto(self.version())
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Write the rows that ``version`` adds, in place of those of an attempt that stopped."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+
+_AS_OF = T.StructType([T.StructField("sent_at", T.TimestampType()), T.StructField("drop_id", T.LongType())])
+
+LINE_REPORTS = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("occurrence", T.IntegerType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("month_start", T.DateType()),
+    T.StructField("is_open", T.BooleanType()),
+    T.StructField("is_otif", T.BooleanType()),
+    T.StructField("as_of", _AS_OF),
+])
+
+OTIF_CHANGES = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("month_start", T.DateType()),
+    T.StructField("n_lines", T.LongType()),
+    T.StructField("n_open", T.LongType()),
+    T.StructField("n_otif", T.LongType()),
+])
+
+
+def _contributions(reports: DataFrame, sign: int) -> DataFrame:
+    """What reports add to their customer's month, or take from it."""
+    figures = {"n_lines": F.lit(True), "n_open": F.col("is_open"), "n_otif": F.col("is_otif")}
+    counted = reports.where("customer_id IS NOT NULL AND month_start IS NOT NULL")
+    return counted.select("customer_id", "month_start", *[(c.cast("long") * sign).alias(name) for name, c in figures.items()])
+
+
+def apply_otif_record(spark: SparkSession, root: str, star: Star, mail: DataFrame) -> DataFrame:
+    """Count new drops' lines in the stored OTIF record of all drops so far; returns the record.
+
+    A line counts once, as its latest drop reports it.  When a newer report arrives, what the older
+    one had added to its customer and month is taken back.  Both tables only grow: a drop adds its own
+    lines' reports and the changes of the months that they touch, and rewrites nothing else.
+    """
+    changes = GrowingTable(spark, f"{root}/otif_changes", OTIF_CHANGES)
+    reports = GrowingTable(spark, f"{root}/line_reports", LINE_REPORTS)
+    ledger = Ledger(changes, f"{root}/otif_record_applied")
+    fresh = ledger.new_drops(star.drops)
+    if fresh.limit(1).count():
+        version = changes.version()
+        lines = latest_lines(_restrict(star, fresh), mail, ["customer_id", "agreed_delivery_date", "actual_delivery_date", "on_time_in_full"])
+        new = lines.select(
+            *IDENTITY, "customer_id", F.trunc(parse_dmy("agreed_delivery_date"), "month").alias("month_start"),
+            parse_dmy("actual_delivery_date").isNull().alias("is_open"), is_true("on_time_in_full").alias("is_otif"), "as_of",
+        )
+        row = F.struct(*LINE_REPORTS.fieldNames())
+        known = reports.upto(version).join(new.select(*IDENTITY), IDENTITY, "left_semi").groupBy(*IDENTITY).agg(F.max_by(row, "as_of").alias("old"))
+        both = new.select(*IDENTITY, row.alias("new")).join(known, IDENTITY, "left").where("old IS NULL OR new.as_of > old.as_of")
+        both = both.checkpoint(eager=True)
+        reports.write(both.select("new.*"), version + 1)
+        moved = _contributions(both.select("new.*"), 1).union(_contributions(both.where("old IS NOT NULL").select("old.*"), -1))
+        ledger.commit(fresh, _summed(moved).where("n_lines <> 0 OR n_open <> 0 OR n_otif <> 0"))
+    record = _summed(changes.latest()).where("n_lines > 0")
+    return record.select("*", safe_percent("n_otif", "n_lines").alias("otif_pct"))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("customer_id", "month_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "n_open", "n_otif")])

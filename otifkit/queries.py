@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from otifkit.operators import approx, audits, breakdowns, history, identity, metrics, models, rankings, report, star
+from otifkit.operators import (
+    approx, audits, breakdowns, corrections, history, hotspots, identity, itemsets, metrics, models, rankings, report, shifts, star, targets,
+)
 from otifkit.plans import runs, stores
 from otifkit.session import new_work_dir
-from otifkit.sources import csv_text, inbox, tables
-from otifkit.streaming import inbox_stream
+from otifkit.sources import csv_files, csv_text, inbox, tables
+from otifkit.streaming import inbox_stream, silent_senders
 from otifkit.sources.staging import ingest_row_cap as _row_cap
 from otifkit.sources.staging import staged_lines
 
@@ -290,6 +292,12 @@ def csv_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return wh.replace_staging(csv_text.csv_drop_ingest(lines, aliases))
 
 
+def attachment_folder_ingest(spark: SparkSession, attachments: str, aliases: DataFrame) -> DataFrame:
+    """Load the CSV files in ``attachments/drop_id=<id>/`` into a new warehouse's staging table; invalid lines go to quarantine."""
+    wh = runs.Warehouse(spark, new_work_dir(spark, "attachment_folder_ingest"))
+    return runs.ingest_attachments(wh, csv_files.attachment_lines(spark, attachments), aliases)
+
+
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return csv_text.csv_quarantine(tables.csv_lines(spark, folder), tables.header_aliases(spark, folder))
 
@@ -428,3 +436,74 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def otif_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.otif_failure_causes(loaded_star(spark, folder))
+
+
+# --- corrections and the record to date ------------------------------------------------------
+
+
+def _all_mail(spark: SparkSession, folder: str) -> DataFrame:
+    """The e-mails of both mailboxes."""
+    return tables.inbox_drops(spark, folder).unionByName(tables.correction_drops(spark, folder))
+
+
+def _all_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged lines of first extracts and of corrected ones."""
+    return tables.order_lines_raw(spark, folder).unionByName(tables.correction_lines(spark, folder))
+
+
+def drop_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.drop_reconciliation(star.build_star(_all_staged(spark, folder)), _all_mail(spark, folder))
+
+
+def otif_record_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """All drops received so far, those only found as CSV text included, counted in a new record."""
+    staged, text = _all_staged(spark, folder), tables.csv_lines(spark, folder)
+    text = text.join(staged.select("drop_id").distinct(), "drop_id", "left_anti")
+    lines = staged.unionByName(csv_text.csv_drop_ingest(text, tables.header_aliases(spark, folder)))
+    root = new_work_dir(spark, "otif_record_to_date")
+    return stores.apply_otif_record(spark, root, star.build_star(lines), _all_mail(spark, folder))
+
+
+# --- diagnosis ---------------------------------------------------------------------------------
+
+
+def otif_failure_hotspots(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return hotspots.otif_failure_hotspots(loaded_star(spark, folder), k)
+
+
+def otif_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.otif_change_drivers(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def otif_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.otif_change_points(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def otif_vs_target_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    return targets.otif_vs_target_at_order(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def target_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return targets.target_change_history(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def products_failing_together(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
+    return itemsets.products_failing_together(loaded_star(spark, folder), tables.inbox_drops(spark, folder), min_orders)
+
+
+def silent_sender_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for senders that stayed silent for over 30 days."""
+    stream = inbox_stream.inbox_table_stream(spark, folder)
+    return silent_senders.silent_sender_alerts(spark, stream, new_work_dir(spark, "silent_sender_alerts"))
+
+
+def reliable_worst_rankings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return rankings.reliable_worst_rankings(loaded_star(spark, folder), k)
+
+
+def open_backlog_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.open_backlog_by_customer(loaded_star(spark, folder), tables.inbox_drops(spark, folder))
+
+
+def time_to_delivery_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.time_to_delivery_curve(loaded_star(spark, folder), tables.inbox_drops(spark, folder))

@@ -74,6 +74,8 @@ RUN_LOG = _struct([
 TABLE_SCHEMAS = {
     "order_lines_raw": STAGED_LINE,
     "inbox_drops": INBOX_DROPS,
+    "correction_lines": STAGED_LINE,
+    "correction_drops": INBOX_DROPS,
     "csv_lines": CSV_LINES,
     "header_aliases": HEADER_ALIASES,
     "run_log": RUN_LOG,

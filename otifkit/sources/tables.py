@@ -25,6 +25,14 @@ def inbox_drops(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "inbox_drops")
 
 
+def correction_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "correction_lines")
+
+
+def correction_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "correction_drops")
+
+
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_lines")
 

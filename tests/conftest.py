@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from otifkit.session import configure
 
-TABLES = ["order_lines_raw", "inbox_drops", "csv_lines", "header_aliases", "run_log"]
+TABLES = ["order_lines_raw", "inbox_drops", "csv_lines", "header_aliases", "run_log", "correction_drops", "correction_lines"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:
