@@ -11,18 +11,15 @@ make a band; documents that agree in one of ``BANDS`` bands are candidates.
 
 Equal texts are one candidate.  A candidate pair is a link if the exact weighted
 Jaccard similarity reaches ``SIMILARITY``; classes are the connected components.
-Buckets are settled in rounds: a few leads meet all members that aren't in their
-class yet, then they leave the bucket.  Members with the most new links lead
-next, so the original of many copies soon gathers them, wherever its id stands.
-After ``LEAD_ROUNDS`` rounds, all members of a bucket that are still in different
-classes are compared, in blocks; so no candidate pair that could join two classes
-is left out.  That last step grows with the members that are similar to no lead,
-times the size of their bucket.
+The members of a bucket meet in one task, which compares every two that are not yet
+linked through others and hands on one label for each member, not the pairs.  Larger
+buckets are dealt to blocks that meet two by two; this step grows with the members
+outside the bucket's largest class, times its size.
 
 Words are runs of characters other than space and the controls from tab to
-carriage return, with A-Z read as a-z.  Defined results: texts without words and
-rows without an id are in no class but their own; a text of fewer than five
-words is one shingle; rows that share an id are one document.
+carriage return, with A-Z read as a-z.  Defined results: null texts are in no class but their own; other equal texts are
+copies, with or without words; rows without an id are in no class; a text of fewer
+than five words is one shingle; rows that share an id are one document.
 """
 
 from __future__ import annotations
@@ -39,6 +36,7 @@ from otifkit.llm.tables import corpus_table
 from otifkit.llm.textscan import Texts, as_long, list_column, mix, slices, windows
 from otifkit.llm.toxicity import LOWER
 from otifkit.operators.identity import connected_ids
+from otifkit.operators.ordering import top_k_per_group
 from otifkit.session import shared_dir
 
 SHINGLE = 5
@@ -47,8 +45,8 @@ BANDS, ROWS = 12, 4
 FREQUENCY_BITS = 18
 #: By how much the rarest shingle outweighs one without any rarity.
 RARITY = 1 / 3
-#: Rounds with 1, 2, 4 leads in a bucket, and the members in a block of those compared after them.
-LEAD_ROUNDS, BLOCK = 3, 512
+#: Members of a block and their distinct shingles in all, and the members of a larger bucket that visit all its blocks.
+BLOCK, BLOCK_SHINGLES, LEADS = 2048, 1 << 22, 4
 _ID_BITS = 32
 
 
@@ -118,7 +116,7 @@ class WeightedSampler:
 
 
 def band_keys(docs: DataFrame, weights: Broadcast) -> DataFrame:
-    """(doc_id, bands): one key per band; no row for texts without words."""
+    """(doc_id, size, bands): the number of distinct shingles and one key per band; no row for texts without words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler()
@@ -135,12 +133,13 @@ def band_keys(docs: DataFrame, weights: Broadcast) -> DataFrame:
                 for r in range(ROWS):
                     keys = mix(keys + drawn[:, r::ROWS] + np.uint64(r + 1))
                 keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
+                size = np.diff(begins, append=len(doc))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(texts.first_row + doc[begins])), list_column(keys.ravel().view(np.int64), np.full(len(begins), BANDS), pa.int64())],
-                    names=["doc_id", "bands"],
+                    [ids.take(pa.array(texts.first_row + doc[begins])), pa.array(size), list_column(keys.ravel().view(np.int64), np.full(len(begins), BANDS), pa.int64())],
+                    names=["doc_id", "size", "bands"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, size long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -160,99 +159,88 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, shingles array<int>, counts array<int>")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
-    """The pairs (lead, doc_id) with a weighted Jaccard similarity of at least ``least``, and that similarity."""
+def candidate_groups(bands: DataFrame) -> DataFrame:
+    """(key, doc_id, score, blocks): the members of buckets that hold more than one document.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c) for c in ("shingles", "counts", "lead_shingles", "lead_counts")]
-            similarity = np.zeros(batch.num_rows)
-            for i in range(batch.num_rows):
-                a, m, b, n = (c[i].values.to_numpy() for c in columns)
-                both, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                value = lambda ids, counts: float((weights.value[ids.view(np.uint32) >> (_ID_BITS - FREQUENCY_BITS)] * counts).sum(dtype=np.float64))
-                shared = value(both, np.minimum(m[left], n[right]))
-                similarity[i] = shared / max(value(a, m) + value(b, n) - shared, 1e-12)
-            kept = pa.array(similarity >= least - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch.column("lead").filter(kept), batch.column("doc_id").filter(kept), pa.array(similarity).filter(kept)], names=["lead", "doc_id", "similarity"])
-
-    leads = sets.select(F.col("doc_id").alias("lead"), F.col("shingles").alias("lead_shingles"), F.col("counts").alias("lead_counts"))
-    return pairs.join(sets, "doc_id").join(leads, "lead").mapInArrow(compare, "lead long, doc_id long, similarity double")
-
-
-def open_buckets(members: DataFrame) -> DataFrame:
-    """The members (key, doc_id, label, links) of buckets that hold more than one label."""
-    several = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return members.join(several, "key", "left_semi")
+    Copies that agree in several bands share as many buckets; of buckets with the same members, one is
+    kept.  ``score`` is the number of members that a document meets in all its buckets, which is highest
+    for the original of many copies.  A bucket of many or long texts is dealt to several ``blocks``.
+    """
+    rows = bands.select("doc_id", "size", F.explode("bands").alias("key"))
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(f"members_{seed}") for seed in (1, 2)]
+    buckets = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), *members).where("n > 1")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    kept = buckets.groupBy("n", "size", "members_1", "members_2").agg(F.min("key").alias("key")).select("key", "n", blocks.alias("blocks"))
+    rows = rows.select("key", "doc_id").join(kept, "key").checkpoint()
+    scores = rows.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    return rows.join(scores, "doc_id").select("key", "doc_id", "score", "blocks").checkpoint()
 
 
-def links_between_labels(buckets: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
-    """Links (lead, doc_id) among all members of a bucket that have different labels.
+def joined_members(members: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
+    """(key, doc_id, label): members of a group that are linked, by any chain of similar pairs, get one label.
 
-    Members are dealt to blocks, and every two blocks of a bucket meet in a group of their own.
+    ``members`` has key, a and b, which name the group, and doc_id, label and score.  Members that come
+    with one label count as linked.  All others are compared, but for pairs that are linked by then.
     """
 
-    def compare(table: pa.Table) -> pa.Table:
+    def join(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, label = table["doc_id"].to_numpy(), table["label"].to_numpy()
+        ids, label, score = (table[c].to_numpy().copy() for c in ("doc_id", "label", "score"))
         sizes = np.array([len(x) for x in table["shingles"]])
         shingles = np.concatenate([x.values.to_numpy() for x in table["shingles"]]).view(np.uint32)
         counts = np.concatenate([x.values.to_numpy() for x in table["counts"]])
         weight = weights.value[shingles >> (_ID_BITS - FREQUENCY_BITS)].astype(np.float64)
-        ends = np.cumsum(sizes)
-        begins = ends - sizes
+        begins = np.cumsum(sizes) - sizes
         names, place = np.unique(shingles, return_inverse=True)
         total, own = np.add.reduceat(counts * weight, begins), np.zeros(len(names), dtype=counts.dtype)
-        found, members = [], np.unique(label, return_counts=True)
-        for i in np.flatnonzero(label != members[0][members[1].argmax()]):
-            mine = slice(begins[i], ends[i])
+
+        def meet_all(i: int) -> None:
+            mine = slice(begins[i], begins[i] + sizes[i])
             own[place[mine]] = counts[mine]
             shared = np.add.reduceat(np.minimum(own[place], counts) * weight, begins)
             own[place[mine]] = 0
             similar = shared >= (least - 1e-9) * (total + total[i] - shared)
-            found += [(ids[i], ids[j]) for j in np.flatnonzero(similar & (label != label[i]))]
-        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
-        return pa.table({"lead": pairs[:, 0], "doc_id": pairs[:, 1]})
+            # The label of the member with the best score stands for the joined class.
+            linked = np.isin(label, np.unique(label[similar | (label == label[i])]))
+            label[linked] = label[linked][np.lexsort((ids[linked], -score[linked]))[0]]
+
+        first = int(np.lexsort((ids, -score))[0])
+        meet_all(first)
+        for i in np.flatnonzero(label != label[first]):
+            if label[i] != label[first]:
+                meet_all(i)
+        return pa.table({"key": table["key"], "doc_id": ids, "label": label})
 
-    blocks = buckets.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = buckets.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    met = dealt.select("key", "doc_id", "label", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    met = met.where("blocks = 1 or own <> other").select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "label")
-    return met.join(sets, "doc_id").groupBy("key", "a", "b").applyInArrow(compare, "lead long, doc_id long").distinct()
+    return members.join(sets, "doc_id").groupBy("key", "a", "b").applyInArrow(join, "key long, doc_id long, label long")
 
 
-def joined_labels(buckets: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
-    """(doc_id, label) for every document with a link: the smallest id that links lead to.
+def bucket_labels(groups: DataFrame, sets: DataFrame, weights: Broadcast, least: float = SIMILARITY) -> DataFrame:
+    """(doc_id, label): each member of a bucket with one that it is linked to, or itself.
 
-    ``buckets`` has a row (key, doc_id, label, links) for each member, as yet with its own id as label.
+    A bucket of one block is settled at once.  In a larger one, the members with the best scores visit all
+    blocks first, so that most members soon have the label of one of them.  The rest then meet everyone
+    outside their own label: every block of them meets every other block of the bucket in a group.
     """
-    spark = buckets.sparkSession
-    labels = spark.createDataFrame([], "doc_id long, label long")
-    met = spark.createDataFrame([], "lead long, doc_id long")
-
-    def with_links(links: DataFrame) -> DataFrame:
-        edges = labels.union(links.select("doc_id", "lead")).union(links.select("lead", "lead")).toDF("customer_id", "key").distinct()
-        return connected_ids(edges).select(F.col("customer_id").alias("doc_id"), "label")
-
-    for number in range(LEAD_ROUNDS):
-        block = F.pmod(F.xxhash64("doc_id", F.lit(number)), F.lit(1 << number))
-        best = F.max(F.struct("links", (-F.col("doc_id")).alias("low"), F.col("label").alias("lead_label"))).alias("best")
-        leads = buckets.groupBy("key", block.alias("block")).agg(best).select("key", (-F.col("best.low")).alias("lead"), "best.lead_label").checkpoint()
-        meeting = buckets.join(leads, "key").where("label <> lead_label")
-        pairs = meeting.select(F.least("lead", "doc_id").alias("lead"), F.greatest("lead", "doc_id").alias("doc_id")).distinct()
-        pairs = pairs.join(met, ["lead", "doc_id"], "left_anti").checkpoint()
-        met = met.union(pairs)
-        links = similar_pairs(pairs, sets, weights, least).select("lead", "doc_id").checkpoint()
-        if not links.isEmpty():
-            labels = with_links(links)
-        new = links.select("doc_id").union(links.select("lead")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
-        rest = buckets.join(leads.select("key", F.col("lead").alias("doc_id")), ["key", "doc_id"], "left_anti").select("key", "doc_id")
-        rest = rest.join(labels.join(new, "doc_id", "left"), "doc_id", "left")
-        buckets = open_buckets(rest.select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))).checkpoint()
-        if buckets.isEmpty():
-            return labels
-    links = links_between_labels(buckets, sets, weights, least).checkpoint()
-    return labels if links.isEmpty() else with_links(links)
+    pick = lambda seed, blocks: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), blocks).cast("int")
+    leads = top_k_per_group(groups.where("blocks > 1"), ["key"], [F.col("score").desc(), F.col("doc_id")], LEADS)
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("a")
+    dealt = groups.select("key", pick(0, F.col("blocks")).alias("a"), "doc_id", "score").union(leads.select("key", each_block, "doc_id", "score")).distinct()
+    found = joined_members(dealt.select("*", F.lit(0).alias("b"), F.col("doc_id").alias("label")), sets, weights, least).checkpoint()
+    large = groups.where("blocks > 1").select("key", "doc_id", "score", "blocks")
+    if large.isEmpty():
+        return found.select("doc_id", "label")
+
+    known = large.join(found.groupBy("key", "doc_id").agg(F.min("label").alias("label")), ["key", "doc_id"])
+    most = known.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("most"))
+    known = known.join(most, "key").withColumn("rest", F.col("label") != F.col("most"))
+    # Blocks of the rest come first; those of the largest class, below 0, never meet each other.
+    known = known.withColumn("own", F.when(F.col("rest"), pick(1, F.col("blocks"))).otherwise(-1 - pick(1, F.col("blocks"))))
+    others = F.when(F.col("rest"), F.sequence(-F.col("blocks"), F.col("blocks") - 1)).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = known.select("key", "doc_id", "label", "score", "own", F.explode(others).alias("other"))
+    met = met.select("key", F.greatest("own", "other").alias("a"), F.least("own", "other").alias("b"), "doc_id", "label", "score")
+    with_rest = known.where("rest").select("key", F.col("own").alias("a")).distinct()
+    later = joined_members(met.join(with_rest, ["key", "a"], "left_semi"), sets, weights, least)
+    return found.select("doc_id", "label").union(later.select("doc_id", "label"))
 
 
 def near_duplicate_labels(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -260,14 +248,16 @@ def near_duplicate_labels(docs: DataFrame, least: float = SIMILARITY) -> tuple[D
     shared_dir(docs.sparkSession)
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     weights = shingle_weights(known)
-    copies = known.select("doc_id", F.sha2("text", 256).alias("copy")).groupBy("copy").agg(F.min("doc_id").alias("first_copy"))
-    members = known.select("doc_id", F.sha2("text", 256).alias("copy")).join(copies, "copy").select("doc_id", "first_copy").distinct().checkpoint()
+    copy = F.coalesce(F.sha2("text", 256), F.col("doc_id").cast("string")).alias("copy")
+    copies = known.select("doc_id", copy).groupBy("copy").agg(F.min("doc_id").alias("first_copy"))
+    members = known.select("doc_id", copy).join(copies, "copy").select("doc_id", "first_copy").distinct().checkpoint()
     single = members.where(F.col("doc_id") == F.col("first_copy")).select("doc_id")
-    bands = band_keys(known, weights).join(single, "doc_id", "left_semi").checkpoint()
-    rows = bands.select(F.explode("bands").alias("key"), "doc_id", F.col("doc_id").alias("label"), F.lit(0).cast("long").alias("links"))
-    buckets = open_buckets(rows).checkpoint()
-    sets = shingle_sets(known.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
-    return joined_labels(buckets, sets, weights, least), members
+    groups = candidate_groups(band_keys(known, weights).join(single, "doc_id", "left_semi").checkpoint())
+    sets = shingle_sets(known.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
+    linked = bucket_labels(groups, sets, weights, least).where("doc_id <> label").distinct()
+    # Both ends of a link are members of the label's group.
+    edges = linked.union(linked.select("label", "label")).toDF("customer_id", "key").distinct()
+    return connected_ids(edges).select(F.col("customer_id").alias("doc_id"), "label"), members
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
