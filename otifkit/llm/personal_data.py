@@ -8,6 +8,10 @@ grows by a letter each time it is drawn again, so short names don't run out.  It
 depends on a secret key and on the entity without case, spaces and dashes, so
 all mentions of one entity get the same surrogate in every document.
 
+Each word of a name has a surrogate of its own.  "Mr. John Smith" and a later
+"Mr. Smith" therefore still share their surname, and so does a plain "Smith": words
+that a title introduces as a name are replaced in all of that text.
+
 Surrogates of all entities are checked against each other and against the
 entities of the corpus; one that is taken is drawn again until none is left, so
 different entities stay different.  All steps are built-in Spark expressions.
@@ -47,6 +51,9 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+TITLE = rf"^(?:{'|'.join(MALE + FEMALE)})\.? "
+#: Titles that stand for a name's gender while its surrogate is drawn.
+HE, SHE = "Mr. ", "Mrs. "
 
 
 def same_entity(entity: Column) -> Column:
@@ -57,7 +64,7 @@ def same_entity(entity: Column) -> Column:
 def surrogate(entity: Column, attempt: Column, key: str = KEY) -> Column:
     """An invented entity of the same kind and format."""
     stream = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), same_entity(entity)), 512)
-    title = F.regexp_extract(entity, r"^(?:" + "|".join(MALE + FEMALE) + r")\.? ", 0)
+    title = F.regexp_extract(entity, TITLE, 0)
     hexadecimal = entity.rlike(r"^(?:[0-9a-f]{24,}|[0-9A-F]{24,})$")
     is_ip = entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$")
 
@@ -106,6 +113,26 @@ def entities(text: Column) -> Column:
     return F.when(may_be_private(text), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
+def introduced_names(text: Column, titles: list[str]) -> Column:
+    """The words that follow these titles as names."""
+    named = F.regexp_extract_all(text, F.lit(PATTERNS["person"].replace("|".join(MALE + FEMALE), "|".join(titles))), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(named, lambda name: F.split(F.regexp_replace(name, TITLE, ""), " "))))
+
+
+def with_names(names: Column) -> Column:
+    """The pattern of all personal data and of these names as plain words."""
+    return F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.concat_ws("|", names), F.lit(r")(?!\p{L})"))
+
+
+def drawn_entities(mention: Column, men: Column, women: Column) -> Column:
+    """What surrogates are drawn for: each word of a name, behind a title of its gender, or else the whole mention."""
+    title = F.regexp_extract(mention, TITLE, 0)
+    woman = F.when(title != "", title.rlike(r"^(?:" + "|".join(FEMALE) + r")\b")).otherwise(F.array_contains(women, mention) & ~F.array_contains(men, mention))
+    is_name = (title != "") | F.array_contains(men, mention) | F.array_contains(women, mention)
+    words = F.transform(F.split(F.regexp_replace(mention, TITLE, ""), " "), lambda word: F.concat(F.when(woman, F.lit(SHE)).otherwise(F.lit(HE)), word))
+    return F.struct(title.alias("title"), is_name.alias("is_name"), F.when(is_name, words).otherwise(F.array(mention)).alias("entities"))
+
+
 def distinct_surrogates(found: DataFrame, key: str = KEY, max_rounds: int = 50) -> DataFrame:
     """(same, attempt): for every entity the first draw that no other entity has or gets.
 
@@ -130,20 +157,32 @@ def distinct_surrogates(found: DataFrame, key: str = KEY, max_rounds: int = 50)
 
 
 def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and ``n_replaced``.
+    """``docs`` with surrogates in ``text``, and ``n_replaced``, in place of an input column of that name.
 
     Only texts with personal data are shuffled, next to their list of surrogates.
     """
+    docs = docs.drop("n_replaced")
     found = docs.withColumn("_found", entities(F.col("text")))
     clean = F.coalesce(F.size("_found") <= 0, F.lit(True))
-    hits = found.where(~clean).withColumn("_text", F.sha2("text", 256))
-    mentions = hits.groupBy("_text").agg(F.first("_found").alias("_found")).select("_text", F.posexplode("_found").alias("at", "entity"))
+    named = F.exists("_found", lambda mention: mention.rlike(TITLE))
+    names = lambda titles: F.when(named, introduced_names(F.col("text"), titles)).otherwise(F.array().cast("array<string>"))
+    hits = found.where(~clean).withColumn("_text", F.sha2("text", 256)).withColumn("_men", names(MALE)).withColumn("_women", names(FEMALE))
+    # Few texts name anyone, so only they pay for a pattern of their own.
+    own_pattern, has_names = with_names(F.array_union("_men", "_women")), F.size("_men") + F.size("_women") > 0
+    hits = hits.withColumn("_found", F.when(has_names, F.regexp_extract_all("text", own_pattern, F.lit(0))).otherwise(F.col("_found")))
+    drawn = F.transform("_found", lambda mention: drawn_entities(mention, F.col("_men"), F.col("_women")))
+    mentions = hits.select("_text", drawn.alias("_drawn")).groupBy("_text").agg(F.first("_drawn").alias("_drawn"))
+    mentions = mentions.select("_text", F.posexplode("_drawn").alias("at", "mention"))
+    mentions = mentions.select("_text", "at", "mention.title", "mention.is_name", F.posexplode("mention.entities").alias("word", "entity"))
     mentions = mentions.checkpoint() if shared_dir(docs.sparkSession) else mentions
     chosen = distinct_surrogates(mentions.select("entity"), key)
-    named = mentions.withColumn("same", same_entity(F.col("entity"))).join(chosen, "same")
-    new = named.select("_text", F.struct("at", surrogate(F.col("entity"), F.col("attempt"), key).alias("new")).alias("_new"))
-    lists = new.groupBy("_text").agg(F.transform(F.array_sort(F.collect_list("_new")), lambda x: x["new"]).alias("_new"))
-    between = F.split("text", ANY, -1)
+    chosen = mentions.withColumn("same", same_entity(F.col("entity"))).join(chosen, "same")
+    new = surrogate(F.col("entity"), F.col("attempt"), key)
+    new = F.when(F.col("is_name"), F.regexp_replace(new, TITLE, "")).otherwise(new)
+    words = chosen.groupBy("_text", "at", "title").agg(F.array_sort(F.collect_list(F.struct("word", new.alias("new")))).alias("words"))
+    whole = F.concat("title", F.concat_ws(" ", F.transform("words", lambda w: w["new"])))
+    lists = words.select("_text", F.struct("at", whole.alias("new")).alias("_new")).groupBy("_text").agg(F.transform(F.array_sort(F.collect_list("_new")), lambda x: x["new"]).alias("_new"))
+    between = F.when(has_names, F.split("text", own_pattern, -1)).otherwise(F.split("text", ANY, -1))
     text = F.concat_ws("", F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))))
     changed = hits.join(lists, "_text").withColumn("text", text)
     if "n_chars" in docs.columns:
