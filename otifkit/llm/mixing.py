@@ -35,6 +35,8 @@ TOTAL_SHARE = 1.5
 MOST_READS = 2.0
 BLOCKS = 1024
 SHARDS = 64
+#: Characters of text in a shard of a corpus that fills more than ``SHARDS`` of them, and blocks for each shard.
+SHARD_CHARS, SHARD_BLOCKS = 1 << 26, 16
 SEED = 17
 
 
@@ -138,17 +140,21 @@ def mix_sources(docs: DataFrame, size: Column, key: str = "doc_id", blocks: int
 
 
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row for each read, with its shard, shuffled inside the shard.
+    """The mix itself: a row for each read, with its shard and ``mix_words``, shuffled inside the shard.
 
-    A text that a target cuts short keeps its first ``mix_words`` words.
+    Texts are always whole: where a target ends inside one, it is taken if that comes nearer to the
+    target.  The number of shards grows with the corpus unless ``shards`` is given.  Input columns
+    named like the added ones give way.
     """
     read = F.col("_read")
+    docs = docs.drop("shard", "mix_words")
+    if "shards" not in options:
+        characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+        options["shards"] = max(SHARDS, -(-characters // SHARD_CHARS))
+    options.setdefault("blocks", max(BLOCKS, SHARD_BLOCKS * options["shards"]))
     rows = mix_sources(docs, F.regexp_count("text", F.lit(WORD)), **options)
-    rows = rows.withColumn("_read", F.explode("_mix.reads"))
-    first_words = F.concat_ws(" ", F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, read["words"].cast("int")))
-    text = F.when(read["words"] < F.col("_mix.size"), first_words).otherwise(F.col("text"))
-    kept = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    out = rows.select(*kept, read["shard"].alias("shard"), read["words"].alias("mix_words"))
+    rows = rows.withColumn("_read", F.explode("_mix.reads")).where(2 * read["words"] >= F.col("_mix.size"))
+    out = rows.select(*docs.columns, read["shard"].alias("shard"), F.col("_mix.size").alias("mix_words"))
     return out.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "shard", "mix_words"))
 
 
