@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from otifkit import queries
 from otifkit.functions.dates import parse_dmy
+from otifkit.operators import breakdowns, models, star
+from otifkit.sources import tables
 from tests.conftest import data_dir
 
 
@@ -107,3 +111,38 @@ def test_identity_long_chain_collapses(spark):
     edges = [(f"id{i:03d}", f"k{i}") for i in range(40)] + [(f"id{i + 1:03d}", f"k{i}") for i in range(39)]
     got = connected_ids(spark.createDataFrame(edges, "customer_id string, key string")).collect()
     assert {r["label"] for r in got} == {"id000"} and len(got) == 40
+
+
+def test_models_without_anything_to_learn_from(spark):
+    """Only lines to score, then no lines at all."""
+    folder = data_dir("sf0.001")
+    inbox, raw = tables.inbox_drops(spark, folder), tables.order_lines_raw(spark, folder)
+    loaded = star.build_star(raw)
+    early = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    scored = models.late_line_risk_model(loaded, inbox, cutoff=early)
+    assert {r.p_late for r in scored.collect()} == {models.UNKNOWN_LATE_RATE}
+    nothing = star.build_star(raw.limit(0))
+    assert models.late_line_risk_model(nothing, inbox).count() == 0
+    assert models.delivery_delay_forecast(nothing, inbox).count() == 0
+    segments = models.customer_service_segments(nothing)
+    assert segments.count() == 0 and segments.dtypes == models.customer_service_segments(loaded).dtypes
+
+
+def test_largest_quantities_and_prices_keep_exact_values(spark):
+    """Two short lines made up for the test, near the limits of the number type."""
+    folder = data_dir("sf0.001")
+    line = tables.order_lines_raw(spark, folder).limit(1).select(
+        F.lit(1).cast("long").alias("drop_id"), F.explode(F.array(*[F.lit(i).cast("long") for i in (1, 2)])).alias("row_no"),
+        *[F.lit(value).cast(kind).alias(name) for name, value, kind in [
+            ("order_id", "o", "string"), ("customer_id", "c", "string"), ("customer_name", None, "string"), ("customer_id_agg", None, "string"),
+            ("state", None, "string"), ("currency", None, "string"), ("product_id", "p", "string"), ("product_name", None, "string"),
+            ("category", None, "string"), ("price_usd", "1.000001", "decimal(24,6)"), ("order_qty", "50000000000000.500001", "decimal(24,6)"),
+            ("delivery_qty", "0", "decimal(24,6)"), ("order_placement_date", None, "string"), ("agreed_delivery_date", None, "string"),
+            ("actual_delivery_date", "1-1-2024", "string"), ("on_time", None, "boolean"), ("in_full", None, "boolean"),
+            ("on_time_in_full", None, "boolean"), ("ontime_target_pct", None, "decimal(24,6)"), ("infull_target_pct", None, "decimal(24,6)"),
+            ("otif_target_pct", None, "decimal(24,6)"),
+        ]],
+    )
+    row = breakdowns.short_shipment_value(star.build_star(line)).collect()[0]
+    exact = 2 * decimal.Decimal("50000000000000.500001") * decimal.Decimal("1.000001")
+    assert row.short_value == exact.quantize(decimal.Decimal("0.000001"), decimal.ROUND_HALF_UP)
