@@ -33,8 +33,8 @@ def rows(df):
 
 @pytest.fixture(scope="module")
 def received(spark):
-    """All loaded drops of the odd tables with their e-mails, and each line's latest report by a plain loop."""
-    folder = data_dir("odd")
+    """All loaded drops with their e-mails, and each line's latest report by a plain loop."""
+    folder = data_dir("sf0.01")
     lines, mail = queries._all_staged(spark, folder), queries._all_mail(spark, folder)
     loaded = star.build_star(lines)
     sent = {r.drop_id: r.sent_at for r in mail.collect()}
@@ -62,7 +62,7 @@ def test_record_is_the_same_in_any_order_of_arrival(spark, received):
     for batch in (drops[:2], drops[2:5], drops[:4], drops):
         some = stores._restrict(loaded, spark.createDataFrame([(d,) for d in batch], "drop_id long"))
         record = stores.apply_otif_record(spark, root, some, mail)
-    assert rows(record.drop("otif_pct")) == wanted
+    assert rows(record.drop("otif_pct")) == wanted != []
     assert all(abs(float(r.otif_pct) - 100 * r.n_otif / r.n_lines) < 1e-6 for r in record.collect())
 
 
