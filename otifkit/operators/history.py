@@ -183,32 +183,35 @@ def predecessors(star: Star, inbox: DataFrame) -> DataFrame:
 
 
 def drop_change_summary(star: Star, inbox: DataFrame) -> DataFrame:
-    """Lines added, removed, changed, unchanged and newly delivered since the sender's previous drop."""
+    """Lines added, removed, changed, unchanged and newly delivered since the sender's previous drop.
+
+    A drop's lines count as its own and as the earlier ones of the drops that follow it.  They are
+    tagged so in one join with the small table of drops, and grouped once by line; 128 bits of hashes
+    stand for a line's content.
+    """
     pairs = predecessors(star, inbox)
-    ids = line_identities(star.lines).select(
-        "drop_id", "order_id", "product_id", "occurrence",
-        F.struct(*[F.col(c) for c in STAGING_NAMES]).alias("content"),
-        F.col("actual_delivery_date").alias("actual_text"),
-    )
-    key = ["pair_drop", "order_id", "product_id", "occurrence"]
-    cur = pairs.join(ids, "drop_id").select(
-        F.col("drop_id").alias("pair_drop"), "order_id", "product_id", "occurrence",
-        F.col("content").alias("c_now"), F.col("actual_text").alias("a_now"),
-    )
-    old = pairs.join(ids.withColumnRenamed("drop_id", "prev_drop_id"), "prev_drop_id").select(
-        F.col("drop_id").alias("pair_drop"), "order_id", "product_id", "occurrence",
-        F.col("content").alias("c_old"), F.col("actual_text").alias("a_old"),
-    )
-    both = cur.join(old, key, "full_outer")
-    in_now = F.col("c_now").isNotNull()
-    in_old = F.col("c_old").isNotNull()
-    changed = in_now & in_old & ~F.col("c_now").eqNullSafe(F.col("c_old"))
-    per = both.groupBy(F.col("pair_drop").alias("drop_id")).agg(
+    roles = pairs.select("drop_id", F.col("drop_id").alias("pair"), F.lit(True).alias("now")).union(
+        pairs.select("prev_drop_id", "drop_id", F.lit(False))
+    )
+    # Hash functions skip nulls; the null flags keep a value in one column apart from the same value in the next.
+    content = [x for c in STAGING_NAMES for x in (F.col(c), F.col(c).isNull())]
+    lines = line_identities(star.lines).select(
+        "drop_id", "order_id", "product_id", "occurrence", F.xxhash64(*content).alias("h1"), F.xxhash64(F.lit(1), *content).alias("h2"),
+        is_blank("actual_delivery_date").alias("blank"), parse_dmy("actual_delivery_date").isNotNull().alias("delivered"),
+    )
+    now, before = F.col("now"), ~F.col("now")
+    both = lines.join(roles, "drop_id").groupBy("pair", "order_id", "product_id", "occurrence").agg(
+        *[F.max(F.when(when, F.col(h))).alias(f"{side}_{h}") for side, when in (("new", now), ("old", before)) for h in ("h1", "h2")],
+        F.bool_or(now & F.col("delivered")).alias("delivered"), F.bool_or(before & F.col("blank")).alias("was_blank"),
+    )
+    in_now, in_old = F.col("new_h1").isNotNull(), F.col("old_h1").isNotNull()
+    same = (F.col("new_h1") == F.col("old_h1")) & (F.col("new_h2") == F.col("old_h2"))
+    per = both.groupBy(F.col("pair").alias("drop_id")).agg(
         F.count_if(in_now & ~in_old).alias("n_added"),
         F.count_if(~in_now & in_old).alias("n_removed"),
-        F.count_if(changed).alias("n_changed"),
-        F.count_if(in_now & in_old & F.col("c_now").eqNullSafe(F.col("c_old"))).alias("n_unchanged"),
-        F.count_if(changed & is_blank("a_old") & parse_dmy("a_now").isNotNull()).alias("n_newly_delivered"),
+        F.count_if(~same).alias("n_changed"),
+        F.count_if(same).alias("n_unchanged"),
+        F.count_if(~same & F.col("was_blank") & F.col("delivered")).alias("n_newly_delivered"),
     )
     zero = F.lit(0).cast("long")
     return pairs.join(per, "drop_id", "left").select(
