@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from otifkit.functions.dates import days_between
 from otifkit.functions.flags import is_true
 from otifkit.operators.ordering import top_k_per_group
-from otifkit.operators.star import Star
+from otifkit.operators.star import Star, star_schema_load
 from otifkit.session import shared_dir
 
 # 2^14 registers: relative standard error about 0.8%, so 5% is over six standard errors.
@@ -73,17 +73,18 @@ def approx_top_failing_products(star: Star, k: int = 20, max_items_tracked: int
     return ranked.select("drop_id", "rank", "product_id", "est_failed")
 
 
-def sampled_otif_estimate(star: Star, fraction: float = 0.01, seed: int = 17, census_below: int = 10000) -> DataFrame:
+def sampled_otif_estimate(raw: DataFrame, fraction: float = 0.01, seed: int = 17, census_below: int = 10000) -> DataFrame:
     """Line OTIF% per loaded drop from a Bernoulli sample, with a 95% Wilson score interval.
 
     A line is kept when a hash of (seed, drop_id, row_no) falls below the
     fraction, so the sample is the same on every run and on every retry.
-    Drops with fewer than ``census_below`` lines are kept whole.
+    Drops with fewer than ``census_below`` lines are kept whole.  Copies of a line
+    share its hash, so lines are drawn first and only the drawn ones are de-duplicated.
     """
-    sizes = star.loaded_status.select("drop_id", F.col("n_lines").alias("_size"))
+    sizes = star_schema_load(raw).where(F.col("status") == "loaded").select("drop_id", F.col("n_lines").alias("_size"))
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("drop_id"), F.col("row_no")), F.lit(1_000_000_000)) / F.lit(1e9)
-    lines = star.lines.join(sizes, "drop_id")
-    kept = lines.where((F.col("_size") < census_below) | (u < F.lit(float(fraction))))
+    drawn = raw.join(sizes, "drop_id").where((F.col("_size") < census_below) | (u < F.lit(float(fraction))))
+    kept = drawn.select("drop_id", "row_no", "on_time_in_full").distinct()
     per = kept.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("n_sampled"), F.count_if(is_true("on_time_in_full")).alias("k")
     )

@@ -9,7 +9,7 @@ miss and stays in the denominator.  Sums over no lines stay null, as SQL's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from otifkit.functions.flags import derived_in_full, derived_on_time, derived_otif, is_true
@@ -54,9 +54,9 @@ def _long(wide: DataFrame, metrics: list[str]) -> DataFrame:
     )
 
 
-def line_counts(fact: DataFrame) -> DataFrame:
-    """The per-drop line counts behind QC and KPIs, in one pass over the fact."""
-    return fact.groupBy("drop_id").agg(
+def line_figures() -> list[Column]:
+    """The line counts behind QC and KPIs, as aggregates over fact rows."""
+    return [
         F.count(F.lit(1)).alias("n"),
         count_when(F.col("order_placement_date").isNull()).alias("missing_order_date"),
         count_when(F.col("actual_delivery_date").isNull()).alias("missing_delivery_date"),
@@ -67,7 +67,12 @@ def line_counts(fact: DataFrame) -> DataFrame:
         count_when(F.col("on_time_in_full").isNull()).alias("otif_null_count"),
         count_when(is_true("on_time")).alias("on_time_true"),
         count_when(is_true("in_full")).alias("in_full_true"),
-    )
+    ]
+
+
+def line_counts(fact: DataFrame) -> DataFrame:
+    """The per-drop line counts behind QC and KPIs, in one pass over the fact."""
+    return fact.groupBy("drop_id").agg(*line_figures())
 
 
 def qc_summary(star: Star, counts: DataFrame | None = None) -> DataFrame:

@@ -38,12 +38,16 @@ def _otif_counts(lines: DataFrame, keys: list[str], carry: list[str]) -> DataFra
 
 def customer_counts(star: Star) -> DataFrame:
     """Per drop and customer: name, lines, OTIF-true lines."""
+    if star.customer_counts is not None:
+        return star.customer_counts
     lines = star.lines.where(F.col("customer_id").isNotNull())
     return _otif_counts(lines, ["customer_id"], ["customer_name"])
 
 
 def product_counts(star: Star) -> DataFrame:
     """Per drop and product: name, category, price, lines, OTIF-true lines."""
+    if star.product_counts is not None:
+        return star.product_counts
     lines = star.lines.where(F.col("product_id").isNotNull())
     return _otif_counts(lines, ["product_id"], ["product_name", "category", "price_usd"])
 

@@ -209,6 +209,9 @@ class Star:
     status: DataFrame  # star_schema_load, every drop
     drops: DataFrame  # drop_id of loaded drops
     lines: DataFrame  # staged lines of loaded drops, one per (drop_id, row_no)
+    customer_counts: DataFrame | None = None  # lines per customer, where they are already counted
+    product_counts: DataFrame | None = None  # lines per product, likewise
+    target_rows: DataFrame | None = None  # the targets table, where it is already built
 
     @property
     def fact(self) -> DataFrame:
@@ -224,7 +227,7 @@ class Star:
 
     @property
     def targets(self) -> DataFrame:
-        return dim_targets_orders(self.lines)
+        return dim_targets_orders(self.lines) if self.target_rows is None else self.target_rows
 
     @property
     def orders(self) -> DataFrame:

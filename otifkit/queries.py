@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from otifkit.operators import (
-    approx, audits, breakdowns, corrections, history, hotspots, identity, itemsets, metrics, models, rankings, report, shifts, star, targets,
+    approx, audits, breakdowns, corrections, figures, history, hotspots, identity, itemsets, metrics, models, rankings, report, shifts, star, targets,
 )
 from otifkit.plans import runs, stores
 from otifkit.session import new_work_dir
@@ -133,8 +133,7 @@ def worst_products_by_category(spark: SparkSession, folder: str, k: int = 3) ->
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
-    s = loaded_star(spark, folder)
-    counts = metrics.line_counts(s.fact)
+    s, counts = figures.counted_star(tables.order_lines_raw(spark, folder))
     return report.consolidated_report(
         metrics.qc_summary(s, counts), metrics.insights_summary(s, counts), rankings.insights_detail(s)
     )
@@ -408,7 +407,7 @@ def approx_top_failing_products(spark: SparkSession, folder: str, k: int = 20) -
 
 
 def sampled_otif_estimate(spark: SparkSession, folder: str, fraction: float = 0.01) -> DataFrame:
-    return approx.sampled_otif_estimate(loaded_star(spark, folder), fraction)
+    return approx.sampled_otif_estimate(tables.order_lines_raw(spark, folder), fraction)
 
 
 # --- models and identity ------------------------------------------------------------------
