@@ -26,6 +26,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_copies_of_lines_go_and_other_lines_stay_in_place(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(staging, "MOST_SENT", most_sent)
+    lines = staging.staged_lines(_lines(spark, [(1, 1), (1, 1), (1, 2), (2, 1), (2, None), (2, None), (None, 1), (None, 1), (None, 2)]))
+    found = Counter((r.drop_id, r.row_no) for r in lines.collect())
+    assert found == Counter([(1, 1), (1, 2), (2, 1), (2, None), (None, 1), (None, 2)])
+    if most_sent:
+        assert "hashpartitioning" not in _plan(lines)
+
+
 def test_headers_are_sent_to_the_lines_of_their_files(spark):
     text = spark.createDataFrame([(1, 1, "order_id,state"), (1, 2, "O1,TX")], CSV_LINES)
     found = csv_text.csv_drop_ingest(text, spark.createDataFrame([], HEADER_ALIASES))
