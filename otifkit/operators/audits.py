@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from otifkit.functions.dates import is_bad_trimmed, parse_dmy, parse_trimmed
 from otifkit.functions.text import has_edge_space, is_blank, is_space_only, normal_id, trim_ws
 from otifkit.schemas import DATE_COLUMNS, STAGING_NAMES, TEXT_COLUMNS
+from otifkit.sources.staging import MOST_SENT, having_key, repeated_keys
 
 
 def _rows_from_wide(wide: DataFrame, keys: list[str], names: list[str], fields: list[str], label: str) -> DataFrame:
@@ -99,8 +100,14 @@ def invalid_lines_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines in one drop equal in all 21 columns under two or more row numbers."""
-    groups = lines.groupBy("drop_id", *STAGING_NAMES).agg(
+    """Groups of lines in one drop equal in all 21 columns under two or more row numbers.
+
+    Equal lines have equal hashes, so only lines whose hash repeats in their drop are compared in full.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64(*STAGING_NAMES))
+    repeated, n = repeated_keys(hashed, ["drop_id", "_hash"])
+    alike = having_key(hashed, repeated, ["drop_id", "_hash"]) if n <= MOST_SENT else lines
+    groups = alike.groupBy("drop_id", *STAGING_NAMES).agg(
         F.min("row_no").alias("first_row_no"),
         F.count(F.lit(1)).alias("n_copies"),
         F.sort_array(F.collect_list("row_no")).alias("row_nos"),

@@ -36,6 +36,16 @@ def test_copies_of_lines_go_and_other_lines_stay_in_place(spark, monkeypatch, mo
         assert "hashpartitioning" not in _plan(lines)
 
 
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_only_lines_with_a_repeated_hash_are_compared(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(audits, "MOST_SENT", most_sent)
+    lines = _lines(spark, [(1, 3), (1, 1), (1, 2), (2, 1), (2, 2)], ["A", "A", "B", "A", None])
+    found = audits.duplicate_lines(lines)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 2, [1, 3])]
+    if most_sent:
+        assert "LeftSemi" in _plan(found)
+
+
 def test_headers_are_sent_to_the_lines_of_their_files(spark):
     text = spark.createDataFrame([(1, 1, "order_id,state"), (1, 2, "O1,TX")], CSV_LINES)
     found = csv_text.csv_drop_ingest(text, spark.createDataFrame([], HEADER_ALIASES))
