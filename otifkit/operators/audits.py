@@ -160,13 +160,12 @@ def drop_volume_profile(inbox: DataFrame, raw: DataFrame, csv_lines: DataFrame)
     placed = parse_dmy("order_placement_date")
     staged = raw.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("_n_raw"),
-        F.count_distinct("row_no").alias("n_rows"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_distinct("product_id").alias("n_products"),
         F.min(placed).alias("first_placed"),
         F.max(placed).alias("last_placed"),
     )
+    # Each column's values are counted on their own, so that no task holds those of all four at once.
+    for c, name in (("row_no", "n_rows"), ("order_id", "n_orders"), ("customer_id", "n_customers"), ("product_id", "n_products")):
+        staged = staged.join(raw.select("drop_id", c).distinct().groupBy("drop_id").agg(F.count(c).alias(name)), "drop_id", "left")
     text = csv_lines.groupBy("drop_id").agg(F.count(F.lit(1)).alias("n_csv_lines"))
     joined = inbox.select("drop_id").join(staged, "drop_id", "left").join(text, "drop_id", "left")
     zero = F.lit(0).cast("long")

@@ -51,3 +51,11 @@ def test_headers_are_sent_to_the_lines_of_their_files(spark):
     found = csv_text.csv_drop_ingest(text, spark.createDataFrame([], HEADER_ALIASES))
     assert [(r.drop_id, r.row_no, r.order_id, r.state) for r in found.collect()] == [(1, 1, "O1", "TX")]
     assert _plan(found).count("BroadcastHashJoin [drop_id") >= 1
+
+
+def test_volume_profile_counts_each_column_on_its_own(spark):
+    lines = _lines(spark, [(1, 1), (1, 1), (1, 2), (1, 3)], ["A", "A", "A", None])
+    mail = spark.createDataFrame([(1, *(None,) * 6), (2, *(None,) * 6)], INBOX_DROPS)
+    found = audits.drop_volume_profile(mail, lines, spark.createDataFrame([], CSV_LINES))
+    assert sorted(tuple(r)[:7] for r in found.collect()) == [(1, 3, 1, 0, 1, 0, 0), (2, 0, 0, 0, 0, 0, 0)]
+    assert "Expand" not in _plan(found)
