@@ -2,8 +2,8 @@
 
 Lines are aggregated per (drop, entity) before anything is joined, so a hot
 customer or product is collapsed map-side and no join sees it line by line.
-In a loaded drop each key has one dimension row, so the entity's name comes
-from its own lines with ``any_value`` and no dimension join is needed.
+In a loaded drop each key has one dimension row, so the entity's name is one
+more grouping key of its own lines and no dimension join is needed.
 
 Rankings keep the k lowest rows per drop with ``row_number() <= k``; Spark
 plans that as a per-group limit ahead of the shuffle, so each drop ships at
@@ -20,6 +20,7 @@ from otifkit.functions.flags import is_true
 from otifkit.functions.numbers import count_when, dec, round6, safe_percent
 from otifkit.operators.ordering import top_k_per_group
 from otifkit.operators.star import Star
+from otifkit.session import shared_dir
 
 CUSTOMER_NOTE = "OTIF% (lower is worse)"
 PRODUCT_NOTE = "OTIF% (lower is worse)"
@@ -29,8 +30,7 @@ RANKING_COLUMNS = ["drop_id", "insight_type", "rank", "entity_id", "entity_name"
 
 
 def _otif_counts(lines: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
-    return lines.groupBy("drop_id", *keys).agg(
-        *[F.any_value(c).alias(c) for c in carry],
+    return lines.groupBy("drop_id", *keys, *carry).agg(
         F.count(F.lit(1)).alias("n_lines"),
         count_when(is_true("on_time_in_full")).alias("n_otif"),
     )
@@ -161,6 +161,9 @@ def reliable_worst_rankings(star: Star, k: int = 10) -> DataFrame:
     """
     entity = lambda counts, kind, key: counts.select("drop_id", F.lit(kind).alias("kind"), F.col(key).alias("entity_id"), "n_lines", "n_otif")
     all_entities = entity(customer_counts(star), "customer", "customer_id").union(entity(product_counts(star), "product", "product_id"))
+    # The counts are read four times below, so they are stored once.
+    shared_dir(all_entities.sparkSession)
+    all_entities = all_entities.checkpoint()
     n, share, average = F.col("n_lines").cast("double"), F.col("n_otif") / F.col("n_lines"), F.col("_k") / F.col("_n")
     totals = all_entities.groupBy("drop_id", "kind").agg(
         F.sum("n_otif").alias("_k"), F.sum("n_lines").alias("_n"), F.count(F.lit(1)).alias("_m"), F.sum(n * n).alias("_squares")

@@ -46,6 +46,12 @@ def test_only_lines_with_a_repeated_hash_are_compared(spark, monkeypatch, most_s
         assert "LeftSemi" in _plan(found)
 
 
+def test_load_check_and_figures_hash_their_groups(spark):
+    raw = queries.tables.order_lines_raw(spark, data_dir("sf0.001"))
+    for found in (star.star_schema_load(raw).select("drop_id", "status"), queries.otif_by_customer(spark, data_dir("sf0.001"))):
+        assert "SortAggregate" not in _plan(found)
+
+
 def test_headers_are_sent_to_the_lines_of_their_files(spark):
     text = spark.createDataFrame([(1, 1, "order_id,state"), (1, 2, "O1,TX")], CSV_LINES)
     found = csv_text.csv_drop_ingest(text, spark.createDataFrame([], HEADER_ALIASES))
