@@ -195,10 +195,10 @@ def drop_change_summary(star: Star, inbox: DataFrame) -> DataFrame:
     )
     # Hash functions skip nulls; the null flags keep a value in one column apart from the same value in the next.
     content = [x for c in STAGING_NAMES for x in (F.col(c), F.col(c).isNull())]
-    lines = line_identities(star.lines).select(
-        "drop_id", "order_id", "product_id", "occurrence", F.xxhash64(*content).alias("h1"), F.xxhash64(F.lit(1), *content).alias("h2"),
+    lines = line_identities(star.lines.select(
+        "drop_id", "row_no", "order_id", "product_id", F.xxhash64(*content).alias("h1"), F.xxhash64(F.lit(1), *content).alias("h2"),
         is_blank("actual_delivery_date").alias("blank"), parse_dmy("actual_delivery_date").isNotNull().alias("delivered"),
-    )
+    ))
     now, before = F.col("now"), ~F.col("now")
     both = lines.join(roles, "drop_id").groupBy("pair", "order_id", "product_id", "occurrence").agg(
         *[F.max(F.when(when, F.col(h))).alias(f"{side}_{h}") for side, when in (("new", now), ("old", before)) for h in ("h1", "h2")],

@@ -65,3 +65,11 @@ def test_volume_profile_counts_each_column_on_its_own(spark):
     found = audits.drop_volume_profile(mail, lines, spark.createDataFrame([], CSV_LINES))
     assert sorted(tuple(r)[:7] for r in found.collect()) == [(1, 3, 1, 0, 1, 0, 0), (2, 0, 0, 0, 0, 0, 0)]
     assert "Expand" not in _plan(found)
+
+
+def test_changed_lines_are_numbered_by_their_hashes(spark):
+    folder = data_dir("sf0.001")
+    found = history.drop_change_summary(queries.loaded_star(spark, folder), queries.tables.inbox_drops(spark, folder))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    numbered = [next(x for x in plan[i:] if "Project [" in x) for i, x in enumerate(plan) if "Window [row_number()" in x]
+    assert numbered and all("AS h1" in x and "customer_name#" not in x.split("xxhash64")[0] for x in numbered)
