@@ -6,8 +6,7 @@ row, and lines by product.  Both are far smaller than the lines and are written
 the checkpoint folder, so each line is read twice for a report, however many
 tables it has.
 
-Copies of a line are equal in all columns, so ``distinct`` over the columns in use
-drops them.  Texts are grouping keys throughout, never aggregated values, which
+Texts are grouping keys throughout, never aggregated values, which
 lets Spark hash the rows instead of sorting them.
 """
 
@@ -46,17 +45,16 @@ def counted_star(raw: DataFrame) -> tuple[Star, DataFrame]:
     The load status holds the sizes of the three dimensions only.
     """
     shared_dir(raw.sparkSession)
-    lines = raw.select(
-        "drop_id", "row_no", "customer_id", "customer_name", "state", currency_or_usd().alias("currency"),
+    staged = staged_lines(raw)
+    lines = staged.select(
+        "drop_id", "customer_id", "customer_name", "state", currency_or_usd().alias("currency"),
         *[F.col(c).alias(name) for name, c in TARGETS.items()], *DATE_COLUMNS, "order_qty", "delivery_qty", "on_time", "in_full", "on_time_in_full",
-    ).distinct()
+    )
     trimmed = lines.withColumns({f"_{c}": trim_ws(c) for c in DATE_COLUMNS})
     dated = trimmed.withColumns({c: parse_trimmed(f"_{c}") for c in DATE_COLUMNS})
     bad_date = reduce(or_, [F.col(c).isNull() & F.coalesce(F.col(f"_{c}") != "", F.lit(False)) for c in DATE_COLUMNS])
     by_target = dated.groupBy("drop_id", "customer_id", *CUSTOMER, *TARGETS).agg(*line_figures(), F.bool_or(bad_date).alias("bad_date")).checkpoint()
-    by_product = raw.where(F.col("product_id").isNotNull()).select(
-        "drop_id", "row_no", "product_id", *PRODUCT, "on_time_in_full"
-    ).distinct().groupBy("drop_id", "product_id", *PRODUCT).agg(
+    by_product = staged.where(F.col("product_id").isNotNull()).groupBy("drop_id", "product_id", *PRODUCT).agg(
         F.count(F.lit(1)).alias("n_lines"), count_when(is_true("on_time_in_full")).alias("n_otif")
     ).checkpoint()
 
@@ -75,7 +73,7 @@ def counted_star(raw: DataFrame) -> tuple[Star, DataFrame]:
     drops = status.where(F.col("status") == "loaded").select("drop_id")
     loaded = lambda rows: rows.join(drops, "drop_id", "left_semi")
     return Star(
-        status=status, drops=drops, lines=loaded(staged_lines(raw)),
+        status=status, drops=drops, lines=loaded(staged),
         customer_counts=loaded(by_target.where(F.col("customer_id").isNotNull())).groupBy("drop_id", "customer_id", "customer_name").agg(
             F.sum("n").alias("n_lines"), F.sum("otif_true_count").alias("n_otif")
         ),
