@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from otifkit import queries
-from otifkit.operators import shifts, star
+from otifkit.operators import itemsets, shifts, star
 from otifkit.plans import stores
 from otifkit.sources import tables
 from otifkit.streaming.inbox_stream import inbox_stream
@@ -148,6 +148,16 @@ def test_itemsets_equal_counts_of_all_subsets(spark, sf, least):
         assert math.isclose(r.lift, r.support / math.prod(single[p] / len(failing) for p in s))
 
 
+def test_sets_of_any_size_are_counted_inside_their_orders(spark):
+    """Orders are made up for the test; one of them holds every product."""
+    orders = [(n, [i for i in range(1, 9) if n % i < 2]) for n in range(40)] + [(99, list(range(1, 60)))]
+    baskets = spark.createDataFrame(orders, "basket long, ends array<int>")
+    expected = Counter(s for _, items in orders for k in range(2, 9) for s in itertools.combinations([i for i in items if i < 9], k))
+    got = {tuple(r["items"]): r["n"] for r in itemsets.frequent_sets(baskets, 3).collect()}
+    assert got == {s: n for s, n in expected.items() if n >= 3}
+    assert max(map(len, got)) > 3
+
+
 # --- silent senders ------------------------------------------------------------------------
 
 
