@@ -7,10 +7,13 @@ into rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from otifkit.functions.dates import is_bad_trimmed, parse_dmy, parse_trimmed
+from otifkit.functions.dates import is_bad_date, is_unread, parse_dmy
 from otifkit.functions.text import has_edge_space, is_blank, is_space_only, normal_id, trim_ws
 from otifkit.schemas import DATE_COLUMNS, STAGING_NAMES, TEXT_COLUMNS
 from otifkit.sources.staging import MOST_SENT, having_key, repeated_keys
@@ -43,19 +46,18 @@ def blank_vs_null_audit(lines: DataFrame) -> DataFrame:
 
 def date_parse_audit(lines: DataFrame) -> DataFrame:
     """Per drop and date column: blank, valid and invalid texts and the first invalid one."""
-    trimmed = lines.select("drop_id", *DATE_COLUMNS, *[trim_ws(c).alias(f"_t_{c}") for c in DATE_COLUMNS])
+    dated = lines.select("drop_id", *DATE_COLUMNS, *[parse_dmy(c).alias(f"_d_{c}") for c in DATE_COLUMNS])
     aggs = []
     for c in DATE_COLUMNS:
-        t = F.col(f"_t_{c}")
-        blank = F.col(c).isNull() | (t == F.lit(""))
-        valid = parse_trimmed(t).isNotNull()
+        valid = F.col(f"_d_{c}").isNotNull()
+        invalid = is_unread(c, f"_d_{c}")
         aggs += [
-            F.count_if(blank).alias(f"{c}__n_blank"),
+            F.count_if(~valid & ~invalid).alias(f"{c}__n_blank"),
             F.count_if(valid).alias(f"{c}__n_valid"),
-            F.count_if(~blank & ~valid).alias(f"{c}__n_invalid"),
-            F.min(F.when(~blank & ~valid, F.col(c))).alias(f"{c}__first_invalid"),
+            F.count_if(invalid).alias(f"{c}__n_invalid"),
+            F.min(F.when(invalid, F.col(c))).alias(f"{c}__first_invalid"),
         ]
-    wide = trimmed.groupBy("drop_id").agg(*aggs)
+    wide = dated.groupBy("drop_id").agg(*aggs)
     return _rows_from_wide(wide, ["drop_id"], DATE_COLUMNS, ["n_blank", "n_valid", "n_invalid", "first_invalid"], "column_name")
 
 
@@ -73,9 +75,6 @@ LINE_RULES = [
 
 def line_rule_checks() -> list[tuple[str, Column]]:
     """Each line-level rule with the condition that breaks it (never null)."""
-    bad = is_bad_trimmed(trim_ws(DATE_COLUMNS[0]))
-    for c in DATE_COLUMNS[1:]:
-        bad = bad | is_bad_trimmed(trim_ws(c))
     def nz(cond: Column) -> Column:
         return F.coalesce(cond, F.lit(False))
 
@@ -83,7 +82,7 @@ def line_rule_checks() -> list[tuple[str, Column]]:
         ("missing_order_id", F.col("order_id").isNull() | (F.col("order_id") == F.lit(""))),
         ("missing_customer_id", F.col("customer_id").isNull()),
         ("missing_product_id", F.col("product_id").isNull()),
-        ("bad_date", bad),
+        ("bad_date", reduce(or_, map(is_bad_date, DATE_COLUMNS))),
         ("missing_order_date", is_blank("order_placement_date")),
         ("negative_order_qty", nz(F.col("order_qty") < 0)),
         ("negative_delivery_qty", nz(F.col("delivery_qty") < 0)),

@@ -18,10 +18,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from otifkit.functions.dates import parse_trimmed
+from otifkit.functions.dates import is_unread, parse_dmy
 from otifkit.functions.flags import is_true
 from otifkit.functions.numbers import count_when
-from otifkit.functions.text import trim_ws
 from otifkit.operators.metrics import line_figures
 from otifkit.operators.star import Star, currency_or_usd
 from otifkit.schemas import DATE_COLUMNS
@@ -50,9 +49,8 @@ def counted_star(raw: DataFrame) -> tuple[Star, DataFrame]:
         "drop_id", "customer_id", "customer_name", "state", currency_or_usd().alias("currency"),
         *[F.col(c).alias(name) for name, c in TARGETS.items()], *DATE_COLUMNS, "order_qty", "delivery_qty", "on_time", "in_full", "on_time_in_full",
     )
-    trimmed = lines.withColumns({f"_{c}": trim_ws(c) for c in DATE_COLUMNS})
-    dated = trimmed.withColumns({c: parse_trimmed(f"_{c}") for c in DATE_COLUMNS})
-    bad_date = reduce(or_, [F.col(c).isNull() & F.coalesce(F.col(f"_{c}") != "", F.lit(False)) for c in DATE_COLUMNS])
+    dated = lines.withColumnsRenamed({c: f"_{c}" for c in DATE_COLUMNS}).withColumns({c: parse_dmy(f"_{c}") for c in DATE_COLUMNS})
+    bad_date = reduce(or_, [is_unread(f"_{c}", c) for c in DATE_COLUMNS])
     by_target = dated.groupBy("drop_id", "customer_id", *CUSTOMER, *TARGETS).agg(*line_figures(), F.bool_or(bad_date).alias("bad_date")).checkpoint()
     by_product = staged.where(F.col("product_id").isNotNull()).groupBy("drop_id", "product_id", *PRODUCT).agg(
         F.count(F.lit(1)).alias("n_lines"), count_when(is_true("on_time_in_full")).alias("n_otif")
