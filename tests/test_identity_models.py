@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+import pytest
+
 from otifkit import queries
 from otifkit.functions.dates import parse_dmy
 from otifkit.operators import breakdowns, models, star
@@ -146,3 +148,15 @@ def test_largest_quantities_and_prices_keep_exact_values(spark):
     row = breakdowns.short_shipment_value(star.build_star(line)).collect()[0]
     exact = 2 * decimal.Decimal("50000000000000.500001") * decimal.Decimal("1.000001")
     assert row.short_value == exact.quantize(decimal.Decimal("0.000001"), decimal.ROUND_HALF_UP)
+
+
+def test_lines_are_encoded_from_the_other_fold(spark):
+    """Lines made up for the test: one customer in both folds, one in the first fold only."""
+    made_up = [("A", 0, 1.0), ("A", 1, 4.0), ("A", 1, 6.0), ("B", 0, 7.0)]
+    train = spark.createDataFrame([(c, "p", "g", "s", f, y) for c, f, y in made_up], "customer_id string, product_id string, category string, state string, fold long, y double")
+    encodings = models.Encodings(train, "y")
+    shrunk = lambda values, mean: (sum(values) + models.SMOOTHING * mean) / (len(values) + models.SMOOTHING)
+    got = {(r.customer_id, r.fold): r.enc_customer_id for r in encodings.attach(train, out_of_fold=True).collect()}
+    assert got == pytest.approx({("A", 0): shrunk([4, 6], 5), ("A", 1): shrunk([1], 4), ("B", 0): 4.5})
+    new = train.limit(1).withColumn("customer_id", F.lit("C"))
+    assert encodings.attach(new, out_of_fold=False).first().enc_customer_id == 4.5
