@@ -76,6 +76,8 @@ def level_segments(lines: np.ndarray, hits: np.ndarray, tolerance: float = 1e-6)
     weeks = len(lines)
     n, h = np.append(0, np.cumsum(lines)), np.append(0, np.cumsum(hits))
     cut = 4 * math.log(weeks)
+    if cut > _misfit(h[weeks:], n[weeks:])[0] + tolerance:
+        return [0]
     # cost[i][j]: one segment of weeks i to j - 1; none where it would be empty.
     cost = np.full((weeks, weeks + 1), np.inf)
     first, end = np.triu_indices(weeks, 1, weeks + 1)
@@ -108,20 +110,22 @@ def weekly_series(star: Star, inbox: DataFrame) -> DataFrame:
 def otif_change_points(star: Star, inbox: DataFrame) -> DataFrame:
     """Segments of weeks between lasting shifts of a customer's OTIF level.
 
-    Lines are summed by week first, so a customer's series is as long as its history in weeks.
+    Lines are summed by week first, so a customer's series is one row, as long as its history in weeks.
     """
 
-    def split(weeks: pd.DataFrame) -> pd.DataFrame:
-        weeks = weeks.sort_values("week")
-        begins = level_segments(weeks["n"].to_numpy(), weeks["k"].to_numpy())
-        ends = np.array([*begins[1:], len(weeks)]) - 1
-        return pd.DataFrame({
-            "customer_id": weeks["customer_id"].iloc[0], "segment_no": np.arange(1, len(begins) + 1),
-            "first_week": weeks["week"].to_numpy()[begins], "last_week": weeks["week"].to_numpy()[ends],
-            "n_lines": np.add.reduceat(weeks["n"].to_numpy(), begins), "k": np.add.reduceat(weeks["k"].to_numpy(), begins),
-        })
-
-    found = weekly_series(star, inbox).groupBy("customer_id").applyInPandas(
-        split, "customer_id string, segment_no int, first_week date, last_week date, n_lines long, k long"
+    @F.pandas_udf("array<int>")
+    def begins(lines: pd.Series, hits: pd.Series) -> pd.Series:
+        return pd.Series([level_segments(n, k) for n, k in zip(lines, hits)])
+
+    weeks = F.array_sort(F.collect_list(F.struct("week", "n", "k")))
+    series = weekly_series(star, inbox).groupBy("customer_id").agg(weeks.alias("weeks"))
+    cut = series.withColumn("begins", begins("weeks.n", "weeks.k"))
+    segments = cut.select("customer_id", "weeks", "begins", F.posexplode("begins").alias("i", "first"))
+    end = F.coalesce(F.get("begins", F.col("i") + 1), F.size("weeks"))
+    own = segments.select("customer_id", (F.col("i") + 1).alias("segment_no"), F.slice("weeks", F.col("first") + 1, end - F.col("first")).alias("own"))
+    total = lambda c: F.aggregate(f"own.{c}", F.lit(0).cast("long"), lambda a, x: a + x)
+    found = own.select(
+        "customer_id", "segment_no", F.element_at("own", 1)["week"].alias("first_week"), F.element_at("own", -1)["week"].alias("last_week"),
+        total("n").alias("n_lines"), total("k").alias("k"),
     )
     return found.select("customer_id", "segment_no", "first_week", "last_week", "n_lines", safe_percent("k", "n_lines").alias("otif_pct"))
