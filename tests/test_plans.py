@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from otifkit import queries
+from otifkit.functions.dates import parse_dmy
 from otifkit.operators import metrics, rankings
 from otifkit.sources import csv_text, tables
 from tests.conftest import data_dir
@@ -59,3 +60,15 @@ def test_load_check_and_figures_take_four_scans(spark):
     """One scan each for dates, customer keys, product keys and the figures themselves."""
     plan = _plan(queries.otif_by_customer(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") <= 4
+
+
+def test_dates_are_cast_and_keep_their_rule(spark):
+    """The texts are made up for the test."""
+    texts = {"5-3-2024": "2024-03-05", " 05-03-2024\n": "2024-03-05", "31-02-2025": None, "2025-03-05": None, "1-1-12024": None, "1-1-2024-1": None, " ": None, "": None}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_dmy("t").cast("string").alias("day"))
+    assert {r.t: r.day for r in found.collect()} == texts
+    assert "gettimestamp" not in _plan(found).lower()
+
+
+def test_customers_are_not_pandas_groups_of_their_own(spark):
+    assert "FlatMapGroupsInPandas" not in _plan(queries.otif_change_points(spark, data_dir("sf0.001")))
