@@ -36,6 +36,12 @@ def test_copies_of_lines_go_and_other_lines_stay_in_place(spark, monkeypatch, mo
         assert "hashpartitioning" not in _plan(lines)
 
 
+def test_copies_are_looked_for_by_spans_of_row_numbers(spark):
+    once = [(d, r) for d in (1, 2) for r in [*range(-70, 200), 2**40]]
+    found, n = staging.repeated_spans(_lines(spark, [*once, (1, 63), (2, 64), (2, 64), (2, -1), (3, None), (3, None), (4, None)]))
+    assert n == 4 and {tuple(r) for r in found.collect()} == {(1, 0), (2, 1), (2, -1), (3, None)}
+
+
 @pytest.mark.parametrize("most_sent", [0, 1000])
 def test_only_lines_with_a_repeated_hash_are_compared(spark, monkeypatch, most_sent):
     monkeypatch.setattr(audits, "MOST_SENT", most_sent)
