@@ -21,15 +21,21 @@ from otifkit.session import shared_dir
 STATE = ["actual_delivery_date", "delivery_qty", "on_time", "in_full", "on_time_in_full"]
 
 
+def resent_files(mail: DataFrame) -> DataFrame:
+    """E-mails whose sender sent a file of the same name more than once; only their drops can replace one another."""
+    mail = mail.where("sender IS NOT NULL AND file_name IS NOT NULL")
+    repeated = mail.groupBy("sender", "file_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return mail.join(repeated, ["sender", "file_name"], "left_semi")
+
+
 def earlier_reports(star: Star, mail: DataFrame) -> DataFrame:
     """Lines that an earlier loaded drop of the same sender and file name also holds, with both states.
 
     ``before`` is the latest such drop's (sent_at, drop_id); ``old`` and ``new`` are the states.
     """
     drops = star.drops.join(mail.select("drop_id", "sender", "file_name", "sent_at"), "drop_id")
-    drops = drops.where("sender IS NOT NULL AND file_name IS NOT NULL")
-    repeated = drops.groupBy("sender", "file_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    drops = drops.join(repeated, ["sender", "file_name"], "left_semi")
+    # There are few drops, so they are sent to the lines.
+    drops = F.broadcast(resent_files(drops))
     lines = line_identities(star.lines.join(drops.select("drop_id"), "drop_id", "left_semi")).join(drops, "drop_id")
     state = F.struct(parse_dmy("actual_delivery_date").alias("actual_delivery_date"), *STATE[1:])
     reports = lines.select("drop_id", "sent_at", "sender", "file_name", "order_id", "product_id", "occurrence", state.alias("new"))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from otifkit import queries
-from otifkit.operators import audits, history, star
+from otifkit.operators import audits, corrections, history, star
 from otifkit.schemas import CSV_LINES, HEADER_ALIASES, INBOX_DROPS, STAGED_LINE
 from otifkit.sources import csv_text, staging
 from tests.conftest import data_dir
@@ -58,6 +58,12 @@ def test_load_check_and_figures_hash_their_groups(spark):
         assert "SortAggregate" not in _plan(found)
 
 
+def test_only_drops_of_repeated_files_are_reconciled(spark):
+    mail = [(1, "a", "x.csv"), (2, "a", "x.csv"), (3, "b", "x.csv"), (4, "a", "y.csv"), (5, None, "x.csv"), (6, None, "x.csv"), (7, "c", None), (8, "c", None)]
+    found = corrections.resent_files(spark.createDataFrame(mail, "drop_id long, sender string, file_name string"))
+    assert sorted(r.drop_id for r in found.collect()) == [1, 2]
+
+
 def test_headers_are_sent_to_the_lines_of_their_files(spark):
     text = spark.createDataFrame([(1, 1, "order_id,state"), (1, 2, "O1,TX")], CSV_LINES)
     found = csv_text.csv_drop_ingest(text, spark.createDataFrame([], HEADER_ALIASES))
