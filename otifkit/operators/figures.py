@@ -1,10 +1,10 @@
-"""Figures of every customer and product, counted once for all tables of a drop's report.
+"""Figures of every customer and product, counted once for all tables of a drop.
 
-The report's quality metrics, KPIs, rankings and load check all add up or compare
-the same lines.  Two aggregates hold what they need: lines by customer and target
-row, and lines by product.  Both are far smaller than the lines and are written to
-the checkpoint folder, so each line is read twice for a report, however many
-tables it has.
+The star's dimensions, the load check and the report's metrics and rankings all
+list, add up or compare the same lines.  One aggregate for each of the drop's
+line figures, customers, products and targets holds what they need.  These are written
+to the checkpoint folder, so lines are shuffled once for each, however many tables
+are made from them.
 
 Texts are grouping keys throughout, never aggregated values, which
 lets Spark hash the rows instead of sorting them.
@@ -22,59 +22,47 @@ from otifkit.functions.dates import is_unread, parse_dmy
 from otifkit.functions.flags import is_true
 from otifkit.functions.numbers import count_when
 from otifkit.operators.metrics import line_figures
-from otifkit.operators.star import Star, currency_or_usd
+from otifkit.operators.star import Star, currency_or_usd, dim_targets_orders, key_check, load_status
 from otifkit.schemas import DATE_COLUMNS
 from otifkit.session import shared_dir
-from otifkit.sources.staging import staged_lines
 
-CUSTOMER = ["customer_name", "state", "currency"]
-PRODUCT = ["product_name", "category", "price_usd"]
-TARGETS = {"ontime_target": "ontime_target_pct", "infull_target": "infull_target_pct", "otif_target": "otif_target_pct"}
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Per drop: the counts behind QC and KPIs, its numbered lines, and whether a date is bad."""
+    dated = lines.withColumnsRenamed({c: f"_{c}" for c in DATE_COLUMNS}).withColumns({c: parse_dmy(f"_{c}") for c in DATE_COLUMNS})
+    bad_date = reduce(or_, [is_unread(f"_{c}", c) for c in DATE_COLUMNS])
+    return dated.groupBy("drop_id").agg(*line_figures(), F.count("row_no").alias("n_lines"), F.bool_or(bad_date).alias("bad_date"))
 
 
-def _keys(rows: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """Per drop: its keys, and whether one of them has two different dimension rows."""
-    per_key = rows.where(F.col(key).isNotNull()).select("drop_id", key, *attributes).distinct().groupBy("drop_id", key).count()
-    return per_key.groupBy("drop_id").agg(F.count(F.lit(1)).alias("n"), (F.max("count") > 1).alias("conflict"))
+def _entities(lines: DataFrame, key: str, *attributes: str) -> DataFrame:
+    """The distinct dimension rows of each drop with their lines and OTIF lines; null keys left out."""
+    return lines.where(F.col(key).isNotNull()).groupBy("drop_id", key, *attributes).agg(
+        F.count(F.lit(1)).alias("n_lines"), count_when(is_true("on_time_in_full")).alias("n_otif")
+    )
 
 
-def counted_star(raw: DataFrame) -> tuple[Star, DataFrame]:
+def counted_star(lines: DataFrame, drops: DataFrame | None = None) -> tuple[Star, DataFrame]:
     """The loaded drops with their customers, products and targets already counted, and their line counts.
 
-    The load status holds the sizes of the three dimensions only.
+    ``lines`` holds every line once.  ``drops``, when given, lists the drops to report; those without
+    lines load with empty tables.  The load status has no order counts.
     """
-    shared_dir(raw.sparkSession)
-    staged = staged_lines(raw)
-    lines = staged.select(
-        "drop_id", "customer_id", "customer_name", "state", currency_or_usd().alias("currency"),
-        *[F.col(c).alias(name) for name, c in TARGETS.items()], *DATE_COLUMNS, "order_qty", "delivery_qty", "on_time", "in_full", "on_time_in_full",
-    )
-    dated = lines.withColumnsRenamed({c: f"_{c}" for c in DATE_COLUMNS}).withColumns({c: parse_dmy(f"_{c}") for c in DATE_COLUMNS})
-    bad_date = reduce(or_, [is_unread(f"_{c}", c) for c in DATE_COLUMNS])
-    by_target = dated.groupBy("drop_id", "customer_id", *CUSTOMER, *TARGETS).agg(*line_figures(), F.bool_or(bad_date).alias("bad_date")).checkpoint()
-    by_product = staged.where(F.col("product_id").isNotNull()).groupBy("drop_id", "product_id", *PRODUCT).agg(
-        F.count(F.lit(1)).alias("n_lines"), count_when(is_true("on_time_in_full")).alias("n_otif")
-    ).checkpoint()
+    shared_dir(lines.sparkSession)
+    counts = _line_counts(lines).checkpoint()
+    customers = _entities(lines.withColumn("currency", currency_or_usd()), "customer_id", "customer_name", "state", "currency").checkpoint()
+    products = _entities(lines, "product_id", "product_name", "category", "price_usd").checkpoint()
+    targets = dim_targets_orders(lines).checkpoint()
 
-    figures = [c for c in by_target.columns if c not in ("drop_id", "customer_id", *CUSTOMER, *TARGETS, "bad_date")]
-    counts = by_target.groupBy("drop_id").agg(*[F.sum(c).alias(c) for c in figures], F.bool_or("bad_date").alias("bad_date"))
-    targets = by_target.where(F.col("customer_id").isNotNull()).select("drop_id", "customer_id", *TARGETS).distinct()
-    sizes = counts.join(_keys(by_target, "customer_id", CUSTOMER).alias("c"), "drop_id", "left").join(
-        _keys(by_product, "product_id", PRODUCT).alias("p"), "drop_id", "left"
-    ).join(targets.groupBy("drop_id").count().alias("t"), "drop_id", "left")
-    size = lambda c: F.coalesce(c, F.lit(0).cast("long"))
-    failed = F.col("bad_date") | F.coalesce("c.conflict", F.lit(False)) | F.coalesce("p.conflict", F.lit(False))
-    status = sizes.select(
-        "drop_id", F.when(failed, "failed").otherwise("loaded").alias("status"),
-        size(F.col("c.n")).alias("n_customers"), size(F.col("p.n")).alias("n_products"), size(F.col("t.count")).alias("n_targets"),
-    ).checkpoint()
-    drops = status.where(F.col("status") == "loaded").select("drop_id")
-    loaded = lambda rows: rows.join(drops, "drop_id", "left_semi")
+    checked = counts if drops is None else drops.select("drop_id").join(counts, "drop_id", "left")
+    for sizes in (
+        key_check(customers, "customer_id"), key_check(products, "product_id"),
+        targets.groupBy("drop_id").agg(F.count(F.lit(1)).alias("n_targets")),
+    ):
+        checked = checked.join(sizes, "drop_id", "left")
+    status = load_status(checked).checkpoint()
+    ids = status.where(F.col("status") == "loaded").select("drop_id")
+    loaded = lambda rows: rows.join(F.broadcast(ids), "drop_id", "left_semi")
     return Star(
-        status=status, drops=drops, lines=loaded(staged),
-        customer_counts=loaded(by_target.where(F.col("customer_id").isNotNull())).groupBy("drop_id", "customer_id", "customer_name").agg(
-            F.sum("n").alias("n_lines"), F.sum("otif_true_count").alias("n_otif")
-        ),
-        product_counts=loaded(by_product),
-        target_rows=loaded(targets),
-    ), loaded(counts.select("drop_id", *figures))
+        status=status, drops=ids, lines=loaded(lines),
+        customer_counts=loaded(customers), product_counts=loaded(products), target_rows=loaded(targets),
+    ), loaded(counts.drop("n_lines", "bad_date"))

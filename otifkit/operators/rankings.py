@@ -81,8 +81,7 @@ def otif_vs_target(star: Star) -> DataFrame:
     counts = customer_counts(star)
     targets = star.targets.select("drop_id", "customer_id", "otif_target")
     paired = counts.join(targets, ["drop_id", "customer_id"], "left")
-    grouped = paired.groupBy("drop_id", "customer_id", "otif_target").agg(
-        F.any_value("customer_name").alias("customer_name"),
+    grouped = paired.groupBy("drop_id", "customer_id", "customer_name", "otif_target").agg(
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.sum("n_otif").cast("long").alias("n_otif"),
     )

@@ -22,13 +22,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from otifkit.operators import audits, metrics, rankings, report, star
+from otifkit.operators import audits, figures, metrics, rankings, report, star
 from otifkit.session import shared_dir
 from otifkit.schemas import (
     CSV_LINES,
@@ -156,7 +156,7 @@ class Warehouse:
         columns = RESULT_TABLES[table].fieldNames()
         if "run_ts" in columns:
             rows = rows.withColumn("run_ts", F.lit(batch.run_ts).cast("timestamp"))
-        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch.batch_id}")
+        rows.select(*columns).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path(table)}/batch_id={batch.batch_id}")
         return self.read(table).where(F.col("batch_id") == batch.batch_id).drop("batch_id")
 
     def replace_staging(self, lines: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def text_only_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame) -> Da
 
 def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """Staged lines of the given runs; drops only found as CSV text are conformed from it."""
-    staged = staged_lines(raw.join(runs.select("drop_id"), "drop_id", "left_semi"))
+    staged = staged_lines(raw.join(F.broadcast(runs.select("drop_id")), "drop_id", "left_semi"))
     from_text = csv_drop_ingest(text_only_lines(runs, raw, csv_lines), aliases)
     return staged.unionByName(from_text)
 
@@ -216,22 +216,21 @@ def ingest_attachments(wh: Warehouse, lines: DataFrame, aliases: DataFrame) -> D
 
 def load_star(
     wh: Warehouse, lines: DataFrame, batch: Batch, drops: DataFrame | None = None, copies: bool = False
-) -> star.Star:
-    """Write the five star tables of every drop that loads; a failed drop writes nothing.
+) -> tuple[star.Star, DataFrame]:
+    """Write the five star tables of every drop that loads; returns them and their line counts.  A failed drop writes nothing.
 
-    ``copies`` tells that lines may be repeated, which only matters to the line fact.
+    ``copies`` tells that lines may be repeated.
     """
-    shared_dir(wh.spark)
-    status = star.star_schema_load(lines, drops).checkpoint()
-    loaded = status.where(F.col("status") == "loaded").select("drop_id")
-    lines = lines.join(loaded, "drop_id", "left_semi")
-    wh.write_batch("dim_customers", star.dim_customers(lines), batch)
-    wh.write_batch("dim_products", star.dim_products(lines), batch)
-    wh.write_batch("dim_targets_orders", star.dim_targets_orders(lines), batch)
-    lines = staged_lines(lines) if copies else lines
-    fact = wh.write_batch("fact_order_line", star.fact_order_line(lines), batch)
-    wh.write_batch("fact_aggregate", star.fact_aggregate(fact), batch)
-    return star.Star(status=status, drops=loaded, lines=lines)
+    s, counts = figures.counted_star(staged_lines(lines) if copies else lines, drops)
+    wh.write_batch("dim_customers", s.customers, batch)
+    wh.write_batch("dim_products", s.products, batch)
+    wh.write_batch("dim_targets_orders", s.targets, batch)
+    fact = wh.write_batch("fact_order_line", s.fact, batch)
+    orders = wh.write_batch("fact_aggregate", star.fact_aggregate(fact), batch)
+    sizes = orders.groupBy("drop_id").agg(F.count(F.lit(1)).alias("_n"))
+    n_orders = F.when(F.col("status") == "loaded", F.coalesce("_n", F.lit(0).cast("long")))
+    status = s.status.join(sizes, "drop_id", "left").withColumn("n_orders", n_orders).drop("_n")
+    return replace(s, status=status), counts
 
 
 def process_runs(
@@ -255,15 +254,14 @@ def process_runs(
 
     # 1. The batch's lines, written once and read back.
     lines_path = wh.path(f"batch_lines/batch_id={batch.batch_id}")
-    run_lines(todo, raw, csv_lines, aliases).write.mode("overwrite").parquet(lines_path)
+    run_lines(todo, raw, csv_lines, aliases).write.mode("overwrite").option("compression", "zstd").parquet(lines_path)
     lines = spark.read.schema(STAGED_LINE).parquet(lines_path)
     # Lines that break a line rule, and CSV lines that could not be typed, go to their own tables.
     wh.write_batch("line_quarantine", audits.invalid_lines_quarantine(lines), batch)
     wh.write_batch("csv_quarantine", csv_quarantine(text_only_lines(todo, raw, csv_lines), aliases), batch)
 
     # 2. Star, metrics, rankings and report of every loaded run, each from the tables written before it.
-    s = load_star(wh, lines, batch, drops=todo)
-    counts = metrics.line_counts(s.fact)
+    s, counts = load_star(wh, lines, batch, drops=todo)
     qc = wh.write_batch("qc_summary", metrics.qc_summary(s, counts), batch)
     kpi = wh.write_batch("insights_summary", metrics.insights_summary(s, counts), batch)
     detail = wh.write_batch("insights_detail", rankings.insights_detail(s), batch)

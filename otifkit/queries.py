@@ -53,7 +53,7 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five star tables of every drop that loads; returns each drop's outcome and table sizes."""
     wh = runs.Warehouse(spark, new_work_dir(spark, "star_schema_load"))
-    return runs.load_star(wh, tables.order_lines_raw(spark, folder), runs.Batch(), copies=True).status
+    return runs.load_star(wh, tables.order_lines_raw(spark, folder), runs.Batch(), copies=True)[0].status
 
 
 def fact_order_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +134,7 @@ def worst_products_by_category(spark: SparkSession, folder: str, k: int = 3) ->
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
-    s, counts = figures.counted_star(tables.order_lines_raw(spark, folder))
+    s, counts = figures.counted_star(_staged(spark, folder))
     return report.consolidated_report(
         metrics.qc_summary(s, counts), metrics.insights_summary(s, counts), rankings.insights_detail(s)
     )

@@ -11,6 +11,7 @@ import pytest
 
 from otifkit import queries
 from otifkit.operators import audits, corrections, history, star
+from otifkit.plans import runs
 from otifkit.schemas import CSV_LINES, HEADER_ALIASES, INBOX_DROPS, STAGED_LINE
 from otifkit.sources import csv_text, staging
 from tests.conftest import data_dir
@@ -58,6 +59,18 @@ def test_load_check_and_figures_hash_their_groups(spark):
         assert "SortAggregate" not in _plan(found)
 
 
+def test_names_are_keys_where_customers_meet_their_targets(spark):
+    assert "SortAggregate" not in _plan(queries.otif_vs_target(spark, data_dir("sf0.001")))
+
+
+def test_star_tables_come_from_stored_counts(spark, tmp_path):
+    raw = queries.tables.order_lines_raw(spark, data_dir("sf0.001"))
+    loaded, _ = runs.load_star(runs.Warehouse(spark, str(tmp_path)), raw, runs.Batch(), copies=True)
+    for table, made in ((loaded.customers, star.dim_customers), (loaded.products, star.dim_products), (loaded.targets, star.dim_targets_orders)):
+        assert "Scan parquet" not in _plan(table)
+        assert Counter(table.collect()) == Counter(made(loaded.lines).collect())
+
+
 def test_only_drops_of_repeated_files_are_reconciled(spark):
     mail = [(1, "a", "x.csv"), (2, "a", "x.csv"), (3, "b", "x.csv"), (4, "a", "y.csv"), (5, None, "x.csv"), (6, None, "x.csv"), (7, "c", None), (8, "c", None)]
     found = corrections.resent_files(spark.createDataFrame(mail, "drop_id long, sender string, file_name string"))
