@@ -70,6 +70,27 @@ def otif_by_product(star: Star) -> DataFrame:
     )
 
 
+def _paired(star: Star) -> DataFrame:
+    """Lines and OTIF lines of each customer and OTIF target, counted once for every target row."""
+    counts = customer_counts(star)
+    targets = star.targets.select("drop_id", "customer_id", "otif_target")
+    paired = counts.join(targets, ["drop_id", "customer_id"], "left")
+    return paired.groupBy("drop_id", "customer_id", "customer_name", "otif_target").agg(
+        F.sum("n_lines").cast("long").alias("n_lines"),
+        F.sum("n_otif").cast("long").alias("n_otif"),
+    )
+
+
+def _paired_where_counted(customers: DataFrame) -> DataFrame:
+    """The same from customers that list their target rows, without a shuffle."""
+    each = customers.select("*", F.explode(F.array_distinct("targets.otif_target")).alias("otif_target"))
+    n_rows = F.size(F.filter("targets.otif_target", lambda t: t.eqNullSafe(F.col("otif_target"))))
+    return each.select(
+        "drop_id", "customer_id", "customer_name", "otif_target",
+        (F.col("n_lines") * n_rows).alias("n_lines"), (F.col("n_otif") * n_rows).alias("n_otif"),
+    )
+
+
 def otif_vs_target(star: Star) -> DataFrame:
     """Actual OTIF per customer against each OTIF target it carries.
 
@@ -78,13 +99,7 @@ def otif_vs_target(star: Star) -> DataFrame:
     different targets give two rows.  The pairing is done on per-customer
     counts (one row per customer), never on lines.
     """
-    counts = customer_counts(star)
-    targets = star.targets.select("drop_id", "customer_id", "otif_target")
-    paired = counts.join(targets, ["drop_id", "customer_id"], "left")
-    grouped = paired.groupBy("drop_id", "customer_id", "customer_name", "otif_target").agg(
-        F.sum("n_lines").cast("long").alias("n_lines"),
-        F.sum("n_otif").cast("long").alias("n_otif"),
-    )
+    grouped = _paired_where_counted(star.customer_counts) if star.customer_counts is not None else _paired(star)
     actual = safe_percent(F.col("n_otif"), F.col("n_lines"))
     target = dec(F.coalesce(F.col("otif_target"), F.lit(0)))
     return grouped.select(

@@ -5,12 +5,14 @@ All lines here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from otifkit import queries
-from otifkit.operators import audits, corrections, history, star
+from otifkit.operators import audits, corrections, figures, history, rankings, star
 from otifkit.plans import runs
 from otifkit.schemas import CSV_LINES, HEADER_ALIASES, INBOX_DROPS, STAGED_LINE
 from otifkit.sources import csv_text, staging
@@ -98,3 +100,17 @@ def test_changed_lines_are_numbered_by_their_hashes(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
     numbered = [next(x for x in plan[i:] if "Project [" in x) for i, x in enumerate(plan) if "Window [row_number()" in x]
     assert numbered and all("AS h1" in x and "customer_name#" not in x.split("xxhash64")[0] for x in numbered)
+
+
+@pytest.mark.parametrize("at_once", [1, 500_000])
+def test_customers_and_targets_are_shuffled_once(spark, monkeypatch, at_once):
+    monkeypatch.setattr(figures, "LINES_AT_ONCE", at_once)
+    # C1 has two target rows with one OTIF target, C2 one without any target, C3 two OTIF targets.
+    targets = [("C1", 80, 90), ("C1", 70, 90), ("C1", 70, 90), ("C2", None, None), ("C3", 1, 50), ("C3", 1, None), (None, 1, 1)]
+    lines = _lines(spark, [(1, i) for i in range(len(targets))]).drop("customer_id", "ontime_target_pct", "otif_target_pct")
+    given = spark.createDataFrame([(i, *t) for i, t in enumerate(targets)], "row_no long, customer_id string, ontime_target_pct int, otif_target_pct int")
+    lines = lines.join(given, "row_no").select(*[F.col(f.name).cast(f.dataType) for f in STAGED_LINE.fields])
+    counted, plain = figures.counted_star(lines)[0], star.build_star(lines)
+    for made in (rankings.otif_vs_target, lambda s: s.customers, lambda s: s.targets, lambda s: s.status.select("status", "n_customers", "n_targets")):
+        assert Counter(made(counted).collect()) == Counter(made(plain).collect())
+    assert not re.search(r"hashpartitioning\(drop_id#\w+, \w+_id#", _plan(rankings.insights_detail(counted)))
