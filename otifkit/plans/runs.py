@@ -7,8 +7,8 @@ together as one batch of Spark jobs keyed by ``drop_id``.
 
 Publishing follows a write-then-commit protocol on plain Parquet:
 
-1. the batch's lines are written once to the warehouse and read back (the
-   later jobs start from that table, not from the input lineage);
+1. lines that only exist as CSV text are conformed and written once to the
+   warehouse; lines already staged are read where they are, not copied;
 2. every result table is written under ``batch_id=<new id>``;
 3. only then are the batch's runs appended to the ``runs`` table.
 
@@ -198,10 +198,16 @@ def text_only_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame) -> Da
     return csv_lines.join(ids, "drop_id", "left_semi").join(staged_ids, "drop_id", "left_anti")
 
 
-def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Staged lines of the given runs; drops only found as CSV text are conformed from it."""
+def run_lines(runs: DataFrame, raw: DataFrame, csv_lines: DataFrame, aliases: DataFrame, store: str | None = None) -> DataFrame:
+    """Staged lines of the given runs; drops only found as CSV text are conformed from it.
+
+    With a folder to ``store`` them in, conformed lines are written there and read back, so text is parsed once.
+    """
     staged = staged_lines(raw.join(F.broadcast(runs.select("drop_id")), "drop_id", "left_semi"))
     from_text = csv_drop_ingest(text_only_lines(runs, raw, csv_lines), aliases)
+    if store:
+        from_text.write.mode("overwrite").option("compression", "zstd").parquet(store)
+        from_text = raw.sparkSession.read.schema(STAGED_LINE).parquet(store)
     return staged.unionByName(from_text)
 
 
@@ -252,10 +258,8 @@ def process_runs(
     shared_dir(spark)
     todo = todo.checkpoint(eager=True)
 
-    # 1. The batch's lines, written once and read back.
-    lines_path = wh.path(f"batch_lines/batch_id={batch.batch_id}")
-    run_lines(todo, raw, csv_lines, aliases).write.mode("overwrite").option("compression", "zstd").parquet(lines_path)
-    lines = spark.read.schema(STAGED_LINE).parquet(lines_path)
+    # 1. The batch's lines; those conformed from text are written once and read back.
+    lines = run_lines(todo, raw, csv_lines, aliases, wh.path(f"conformed_lines/batch_id={batch.batch_id}"))
     # Lines that break a line rule, and CSV lines that could not be typed, go to their own tables.
     wh.write_batch("line_quarantine", audits.invalid_lines_quarantine(lines), batch)
     wh.write_batch("csv_quarantine", csv_quarantine(text_only_lines(todo, raw, csv_lines), aliases), batch)
@@ -271,7 +275,8 @@ def process_runs(
     # 3. Staging holds the lines of the latest run; a pass without new runs leaves it alone.
     last = todo.orderBy(F.col("arrival_seq").desc()).limit(1).select("drop_id")
     if not last.isEmpty():
-        wh.replace_staging(lines.join(last, "drop_id", "left_semi"))
+        # Stored first, as ``raw`` may be the staging table itself.
+        wh.replace_staging(lines.join(F.broadcast(last), "drop_id", "left_semi").checkpoint())
 
     # 4. Commit: record the runs.
     recorded = todo.join(s.status, "drop_id").select(

@@ -114,3 +114,12 @@ def test_customers_and_targets_are_shuffled_once(spark, monkeypatch, at_once):
     for made in (rankings.otif_vs_target, lambda s: s.customers, lambda s: s.targets, lambda s: s.status.select("status", "n_customers", "n_targets")):
         assert Counter(made(counted).collect()) == Counter(made(plain).collect())
     assert not re.search(r"hashpartitioning\(drop_id#\w+, \w+_id#", _plan(rankings.insights_detail(counted)))
+
+
+def test_only_lines_from_text_are_stored_for_a_run(spark, tmp_path):
+    todo = spark.createDataFrame([(1,), (2,)], "drop_id long")
+    text = spark.createDataFrame([(d, *line) for d in (1, 2) for line in [(1, "order_id,state"), (2, "O9,TX")]], CSV_LINES)
+    store = str(tmp_path / "conformed")
+    found = runs.run_lines(todo, _lines(spark, [(1, 1), (1, 2), (3, 1)]), text, spark.createDataFrame([], HEADER_ALIASES), store)
+    assert sorted((r.drop_id, r.row_no, r.order_id) for r in found.collect()) == [(1, 1, "O1"), (1, 2, "O2"), (2, 1, "O9")]
+    assert [r.drop_id for r in spark.read.parquet(store).collect()] == [2]
