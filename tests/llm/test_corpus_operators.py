@@ -264,3 +264,10 @@ def test_empty_tables(spark):
     assert mixing.mixed_corpus(none).count() == 0
     assert toxicity.score_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))).count() == 0
     assert topk.exact_top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_suffixes_are_compared_in_one_window_only():
+    text = np.frombuffer(b"abcdabcxabcd\xff", dtype=np.uint8)
+    order, fresh = suffix_dedup.suffix_array(text, 3)
+    starts = [text[i : i + 3].tobytes() for i in order]
+    assert starts == sorted(starts) and fresh.tolist() == [i == 0 or s != starts[i - 1] for i, s in enumerate(starts)]
